@@ -42,6 +42,9 @@ from linkrank.functions.rankmath import (
 )
 from linkrank.sources.storage import checkpoint_root
 
+# A source needs at least this many edges before it is split off as hot.
+MIN_HOT_DEGREE = 10_000
+
 RANKS_SCHEMA = T.StructType(
     [T.StructField("title", T.StringType()), T.StructField("rank", T.DoubleType())]
 )
@@ -83,7 +86,7 @@ class RankEngine:
         edges = graph.edges.select("src", "dst")
         degrees = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg")).persist()
         total = degrees.agg(F.sum("deg")).first()[0] or 0
-        threshold = hot_degree if hot_degree is not None else max(total // partitions, 1)
+        threshold = hot_degree if hot_degree is not None else max(total // partitions, MIN_HOT_DEGREE)
         # Fewer than `partitions` sources can each hold more than total / partitions
         # edges, which bounds what is broadcast below.
         hot = materialize(degrees.filter(F.col("deg") > threshold).withColumnRenamed("src", "title"))
