@@ -38,9 +38,23 @@ class DumpGraph:
         return DumpGraph(self.parsed, self.pages, edges_by_rule(links, rule))
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread input that arrives in fewer partitions than the session has cores.
+
+    Parsing is CPU work per line; a small dump stored as one or two files would
+    otherwise be parsed by one or two tasks. Large inputs arrive in many more
+    splits than cores and are left exactly as read, so raw text is never
+    shuffled at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def dump_graph(dump: DataFrame, rule: str = "default") -> DumpGraph:
     """Parse a dump once and derive its pages and edges under a link rule."""
-    parsed = materialize(parsed_pages(dump))
+    parsed = materialize(parsed_pages(spread_small_input(dump)))
     pages = parsed.select("title").distinct()
     links = link_targets(link_mentions(parsed))
     return DumpGraph(parsed, pages, edges_by_rule(links, rule))

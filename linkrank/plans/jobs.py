@@ -107,6 +107,7 @@ def dump_to_ranking_converged(
     run = run_until_settled(
         engine, alpha, tolerance_pct, max_rounds, engine.initial(["rank"]), keep=keep
     )
+    engine.release()
     ordered = ranking(run.ranks)
     ranking_export_tsv(ordered, output_path, sep)
     return ordered.select(
@@ -144,6 +145,7 @@ def rank_snapshots(
     if engine.n > 0 and rounds > 0:
         keep = _snapshot_keeper(spark, base, stored.select("title", "outlinks"))
         engine.run(rounds, [alpha], ["rank"], keep=keep)
+    engine.release()
     return read_snapshots(spark, base)
 
 

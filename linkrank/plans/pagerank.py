@@ -6,11 +6,13 @@ Preparation runs once per graph:
 * a source with more edges than an average partition (total / P, P the
   shuffle partitions) is *hot*. There are fewer than P hot sources by
   construction, so their ranks can always be broadcast;
-* cold edges are hash-partitioned by source and checkpointed; hot edges are
-  spread over all partitions and checkpointed on their own.
+* cold edges are hash-partitioned by source, given their degree inside each
+  partition and persisted, so no round moves or sorts them again; hot edges
+  are spread over all partitions and checkpointed on their own.
 
-Each round is then one plan: cold edges join the previous ranks by source
-(only the ranks move), hot edges join a broadcast of the hot sources' ranks,
+Each round is then one plan: cold edges join the previous ranks by source in
+a shuffled hash join (only the ranks move, hashed per partition), hot edges
+join a broadcast of the hot sources' ranks,
 every page adds a 0.0 share, and one grouped sum with map-side partial
 aggregation produces the new ranks. The new ranks are checkpointed (or written
 as a snapshot) so lineage never grows past one round and a lost executor costs
@@ -26,7 +28,8 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -83,25 +86,49 @@ class RankEngine:
         partitions = _partitions(self.spark)
         self.pages = materialize(graph.pages.select("title"))
         self.n = int(graph.n) if graph.n is not None else self.pages.count()
-        edges = graph.edges.select("src", "dst")
-        degrees = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg")).persist()
-        total = degrees.agg(F.sum("deg")).first()[0] or 0
+        # The edge table is used three times below; it is kept for the duration
+        # of preparation. Its lineage reaches back only to the caller's input,
+        # which the graph builders materialise.
+        edges = graph.edges.select("src", "dst").persist(StorageLevel.MEMORY_AND_DISK)
+        stats = (
+            edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
+            .agg(F.sum("deg").alias("total"), F.max("deg").alias("top"))
+            .first()
+        )
+        total, top = int(stats["total"] or 0), int(stats["top"] or 0)
         threshold = hot_degree if hot_degree is not None else max(total // partitions, MIN_HOT_DEGREE)
-        # Fewer than `partitions` sources can each hold more than total / partitions
-        # edges, which bounds what is broadcast below.
-        hot = materialize(degrees.filter(F.col("deg") > threshold).withColumnRenamed("src", "title"))
-        self.hot_titles = hot.select("title")
-        self.has_hot = hot.limit(1).count() > 0
-        cold_edges = edges.join(F.broadcast(self.hot_titles), F.col("src") == F.col("title"), "left_anti")
-        self.cold = materialize(
-            cold_edges.join(degrees, "src").repartition(partitions, "src")
+        self.hot = None
+        self.hot_titles = None
+        cold = edges
+        if top > threshold:
+            # Fewer than `partitions` sources can each hold more than total / partitions
+            # edges, which bounds what is broadcast here and in every round.
+            hot = materialize(
+                edges.groupBy(F.col("src").alias("title"))
+                .agg(F.count(F.lit(1)).alias("deg"))
+                .filter(F.col("deg") > threshold)
+            )
+            self.hot_titles = hot.select("title")
+            self.hot = materialize(
+                edges.join(F.broadcast(hot), F.col("src") == F.col("title"))
+                .select("src", "dst", "deg")
+                .repartition(partitions, "src", "dst")
+            )
+            cold = edges.join(F.broadcast(self.hot_titles), F.col("src") == F.col("title"), "left_anti")
+        # Cold edges: hash-partitioned by source once, each row with its source's
+        # degree counted inside the partition, and kept in memory or on local disk.
+        # A lost block is rebuilt from the edges' own short lineage.
+        self.cold = (
+            cold.repartition(partitions, "src")
+            .withColumn("deg", F.count(F.lit(1)).over(Window.partitionBy("src")))
+            .persist(StorageLevel.MEMORY_AND_DISK)
         )
-        if self.has_hot:
-            hot_edges = edges.join(F.broadcast(hot), F.col("src") == F.col("title")).select("src", "dst", "deg")
-            self.hot = materialize(hot_edges.repartition(partitions, "src", "dst"))
-        else:
-            self.hot = None
-        degrees.unpersist()
+        self.cold.count()
+        edges.unpersist()
+
+    def release(self) -> None:
+        """Drop the cached edges once the ranks of interest are materialised."""
+        self.cold.unpersist()
 
     def initial(self, columns: Sequence[str]) -> DataFrame:
         """Round 0: every page at 1/N in each rank column."""
@@ -116,7 +143,8 @@ class RankEngine:
             )
 
         previous = ranks.select("title", *columns)
-        parts = [shares(self.cold.join(previous, F.col("src") == F.col("title")))]
+        # Only the ranks move to meet the edges; they are the hashed build side.
+        parts = [shares(self.cold.join(previous.hint("shuffle_hash"), F.col("src") == F.col("title")))]
         if self.hot is not None:
             hot_ranks = previous.join(F.broadcast(self.hot_titles), "title")
             parts.append(shares(self.hot.join(F.broadcast(hot_ranks), F.col("src") == F.col("title"))))
@@ -162,7 +190,9 @@ def pagerank_fixed(
     engine = RankEngine(graph, hot_degree)
     if engine.n == 0:
         return empty_ranks(engine.spark)
-    return engine.run(rounds, [alpha], ["rank"])
+    ranks = engine.run(rounds, [alpha], ["rank"])
+    engine.release()
+    return ranks
 
 
 def pagerank_alpha_sweep(
@@ -187,6 +217,7 @@ def pagerank_alpha_sweep(
         return spark.createDataFrame([], schema)
     columns = [f"rank_{i}" for i in range(len(values))]
     ranks = engine.run(rounds, values, columns)
+    engine.release()
     tagged = F.array(
         *[F.struct(F.lit(a).alias("alpha"), F.col(c).alias("rank")) for a, c in zip(values, columns)]
     )
@@ -257,6 +288,7 @@ def pagerank_converged(
     if engine.n == 0:
         return engine.spark.createDataFrame([], "title string, rank double, rounds int, converged boolean")
     run = run_until_settled(engine, alpha, tolerance_pct, max_rounds, engine.initial(["rank"]))
+    engine.release()
     return run.ranks.select(
         "title", "rank", F.lit(run.rounds).cast("int").alias("rounds"), F.lit(run.converged).alias("converged")
     )
@@ -288,6 +320,7 @@ def rank_trace(
 
     start = engine.initial(["rank"])
     engine.run(rounds, [alpha], ["rank"], start=start, keep=keep)
+    engine.release()
     previous = start
     summaries = []
     for k, ranks in rows:

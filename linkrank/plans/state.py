@@ -104,6 +104,7 @@ def rank_resume(
     engine = RankEngine(graph)
     keep = _round_writer(spark, output_path, outlinks)
     ranks = engine.run(rounds, [alpha], ["rank"], start=start, keep=keep, first_round=run.last_round + 1)
+    engine.release()
     last = run.last_round + rounds
     return ranks.select("title", "rank", F.lit(last).cast("int").alias("iteration"))
 
@@ -138,6 +139,7 @@ def rank_resume_converged(
             engine, alpha, tolerance_pct, max_rounds, start, first_round=run.last_round + 1, keep=keep
         )
         ranks, last, settled = result.ranks, result.rounds, result.converged
+        engine.release()
     return ranks.select(
         "title", "rank", F.lit(last).cast("int").alias("iteration"), F.lit(settled).alias("converged")
     )

@@ -1,5 +1,7 @@
 """Estimates within their promised error, and the physical plans we rely on."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from linkrank import catalog
@@ -13,6 +15,11 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _hash_exchanges(plan: str) -> set[str]:
+    """plan_ids of the hash-partitioning exchanges in a plan string."""
+    return set(re.findall(r"Exchange hashpartitioning\(.*?\[plan_id=(\d+)\]", plan))
+
+
 def test_vertex_estimate_within_five_percent(spark, data_root):
     for name in ("sf0.001", "sf0.01", "odd"):
         estimate = catalog.vertex_count_approx(spark, f"{data_root}/{name}").first()[0]
@@ -39,12 +46,14 @@ def test_rounds_run_in_the_jvm_and_shuffle_only_ranks_and_shares(spark, data_roo
     engine = RankEngine(graph.rank_graph())
     step = engine.step(engine.initial(["rank"]), [0.15], ["rank"])
     plan = _plan(step)
+    built_once = _hash_exchanges(_plan(engine.cold))
     assert "Python" not in plan and "ArrowEval" not in plan
     # Partial sums happen before the shuffle of shares.
     assert plan.count("HashAggregate") >= 2
-    # The edge side is read from its checkpoint, already partitioned by source,
-    # so the only exchanges are the ranks (for the join) and the shares.
-    assert plan.count("Exchange hashpartitioning") <= 2
+    # The edge side is read from its cache, already partitioned by source, so
+    # the only exchanges are the ranks (for the join) and the shares.
+    assert "InMemoryTableScan" in plan and "ShuffledHashJoin" in plan
+    assert len(_hash_exchanges(plan) - built_once) == 2
 
 
 def test_ranking_sort_is_range_partitioned(spark, data_root):
