@@ -160,3 +160,16 @@ def test_graph_not_from_a_dump(spark):
     edges = spark.createDataFrame([("a", "b"), ("a", "b"), ("b", "a")], "src string, dst string")
     got = _ranks(pagerank_fixed(RankGraph(pages, edges), 1, 0.15))
     _close(got, {"a": 0.075 + 0.85 * 0.5, "b": 0.075 + 0.85 * 0.5})
+
+
+def test_hot_path_on_a_real_dump(spark, data_root):
+    from linkrank.sources.dump import read_dump
+
+    graph = dump_graph(read_dump(spark, f"{data_root}/sf0.001/wiki_dump.parquet")).rank_graph()
+    cold = _ranks(pagerank_fixed(graph, 5))
+    engine = RankEngine(graph, hot_degree=20)
+    assert engine.hot is not None and engine.hot_titles.count() > 1
+    engine.release()
+    hot = _ranks(pagerank_fixed(graph, 5, hot_degree=20))
+    assert set(hot) == set(cold)
+    assert all(math.isclose(hot[t], cold[t], rel_tol=1e-12) for t in cold)
