@@ -20,7 +20,6 @@ from linkrank.functions.rankmath import (
     check_rounds,
 )
 from linkrank.operators.order import ranking
-from linkrank.operators.rank import node_state
 from linkrank.plans.graphs import dump_graph, read_graph_store, stored_graph
 from linkrank.plans.pagerank import (
     RankEngine,
@@ -29,7 +28,8 @@ from linkrank.plans.pagerank import (
 )
 from linkrank.sources.dump import read_dump
 from linkrank.sources.export import ranking_export_tsv, ranking_export_tuple
-from linkrank.sources.state import read_round, read_snapshots, round_path, write_round
+from linkrank.plans.snapshots import RoundWriter
+from linkrank.sources.state import read_snapshots, round_path, write_round
 from linkrank.sources.storage import refuse_existing
 
 
@@ -55,16 +55,6 @@ def dump_to_ranking(
     return ordered
 
 
-def _snapshot_keeper(spark: SparkSession, base: str, outlinks: DataFrame):
-    """Materialise a round by writing its state folder and reading the ranks back."""
-
-    def keep(k: int, ranks: DataFrame) -> DataFrame:
-        write_round(node_state(ranks, outlinks), base, k)
-        return read_round(spark, base, k).select("title", "rank")
-
-    return keep
-
-
 def dump_to_ranking_converged(
     spark: SparkSession,
     input_path: str,
@@ -103,11 +93,12 @@ def dump_to_ranking_converged(
         empty = "position bigint, title string, rank double, rounds int, converged boolean"
         spark.createDataFrame([], "value string").write.text(output_path)
         return spark.createDataFrame([], empty)
-    keep = _snapshot_keeper(spark, state, stored.select("title", "outlinks"))
+    keep = RoundWriter(spark, state, stored)
     run = run_until_settled(
         engine, alpha, tolerance_pct, max_rounds, engine.initial(["rank"]), keep=keep
     )
     engine.release()
+    keep.release()
     ordered = ranking(run.ranks)
     ranking_export_tsv(ordered, output_path, sep)
     return ordered.select(
@@ -143,8 +134,9 @@ def rank_snapshots(
     stored = read_graph_store(spark, round_path(base, 0))
     engine = RankEngine(stored_graph(stored))
     if engine.n > 0 and rounds > 0:
-        keep = _snapshot_keeper(spark, base, stored.select("title", "outlinks"))
+        keep = RoundWriter(spark, base, stored)
         engine.run(rounds, [alpha], ["rank"], keep=keep)
+        keep.release()
     engine.release()
     return read_snapshots(spark, base)
 

@@ -23,11 +23,11 @@ from linkrank.functions.rankmath import (
     moved,
 )
 from linkrank.operators.order import ranking
-from linkrank.operators.rank import node_state
 from linkrank.plans.graphs import stored_graph
 from linkrank.plans.pagerank import RankEngine, RankGraph, materialize, pagerank_fixed, run_until_settled
 from linkrank.sources.export import ranking_export_tsv
-from linkrank.sources.state import read_round, read_state, write_round
+from linkrank.plans.snapshots import RoundWriter
+from linkrank.sources.state import read_state
 from linkrank.sources.storage import refuse_existing
 
 
@@ -73,14 +73,6 @@ def _resume_graph(run: StoredRun) -> tuple[RankGraph, DataFrame, DataFrame]:
     return graph, current.select("title", "rank"), current.select("title", "outlinks")
 
 
-def _round_writer(spark: SparkSession, base: str, outlinks: DataFrame):
-    def keep(k: int, ranks: DataFrame) -> DataFrame:
-        write_round(node_state(ranks, outlinks), base, k)
-        return read_round(spark, base, k).select("title", "rank")
-
-    return keep
-
-
 def rank_resume(
     spark: SparkSession,
     state_path: str,
@@ -102,9 +94,10 @@ def rank_resume(
         return spark.createDataFrame([], schema)
     graph, start, outlinks = _resume_graph(run)
     engine = RankEngine(graph)
-    keep = _round_writer(spark, output_path, outlinks)
+    keep = RoundWriter(spark, output_path, outlinks)
     ranks = engine.run(rounds, [alpha], ["rank"], start=start, keep=keep, first_round=run.last_round + 1)
     engine.release()
+    keep.release()
     last = run.last_round + rounds
     return ranks.select("title", "rank", F.lit(last).cast("int").alias("iteration"))
 
@@ -134,12 +127,13 @@ def rank_resume_converged(
         ranks, last, settled = start, run.last_round, False
     else:
         engine = RankEngine(graph)
-        keep = _round_writer(spark, output_path, outlinks)
+        keep = RoundWriter(spark, output_path, outlinks)
         result = run_until_settled(
             engine, alpha, tolerance_pct, max_rounds, start, first_round=run.last_round + 1, keep=keep
         )
         ranks, last, settled = result.ranks, result.rounds, result.converged
         engine.release()
+        keep.release()
     return ranks.select(
         "title", "rank", F.lit(last).cast("int").alias("iteration"), F.lit(settled).alias("converged")
     )
