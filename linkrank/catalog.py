@@ -17,7 +17,12 @@ from linkrank.operators import edges as edge_ops
 from linkrank.operators import edits as edit_ops
 from linkrank.operators import extract, graph as graph_ops, order, quarantine, rank
 from linkrank.plans import jobs, pagerank, state as state_jobs
-from linkrank.plans.graphs import dump_graph, graph_store as store_graph, read_graph_store
+from linkrank.plans.graphs import (
+    dump_graph,
+    graph_store as store_graph,
+    read_graph_store,
+    spread_small_input,
+)
 from linkrank.sources.dump import read_dump, write_dump
 from linkrank.sources.edits import read_edits
 from linkrank.sources.export import (
@@ -45,7 +50,7 @@ def state_path(data_dir: str) -> str:
 
 
 def _dump(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_dump(spark, dump_path(data_dir))
+    return spread_small_input(read_dump(spark, dump_path(data_dir)))
 
 
 def _graph(spark: SparkSession, data_dir: str, rule: str = "default"):
@@ -56,7 +61,7 @@ def _graph(spark: SparkSession, data_dir: str, rule: str = "default"):
 
 
 def dump_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _dump(spark, data_dir)
+    return read_dump(spark, dump_path(data_dir))
 
 
 def page_filter(spark: SparkSession, data_dir: str) -> DataFrame:

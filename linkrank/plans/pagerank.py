@@ -29,7 +29,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -226,18 +226,6 @@ def pagerank_alpha_sweep(
     )
 
 
-def count_moved(old: DataFrame, new: DataFrame, tolerance_pct: float) -> tuple[int, int]:
-    """(moved, compared) between two materialised rounds, as driver scalars."""
-    pair = old.select("title", F.col("rank").alias("_old")).join(
-        new.select("title", F.col("rank").alias("_new")), "title"
-    )
-    row = pair.agg(
-        F.count_if(moved(F.col("_old"), F.col("_new"), tolerance_pct)).alias("m"),
-        F.count(F.lit(1)).alias("c"),
-    ).first()
-    return int(row["m"]), int(row["c"])
-
-
 @dataclass
 class SettledRun:
     ranks: DataFrame
@@ -254,17 +242,34 @@ def run_until_settled(
     first_round: int = 1,
     keep: Callable[[int, DataFrame], DataFrame] | None = None,
 ) -> SettledRun:
-    """Rounds first_round.. until none moves or round max_rounds is done."""
+    """Rounds first_round.. until none moves or round max_rounds is done.
+
+    The moved count is observed while a round is materialised: the new ranks
+    meet the old ones (only the old ranks move) and an observed aggregate
+    counts the vertices that moved, so no separate job compares the rounds.
+    Only whether the count is zero decides the stop, which a retried task
+    cannot change.
+    """
     ranks = start
     k = first_round - 1
     converged = False
     while k < max_rounds:
         k += 1
-        new = engine.step(ranks, [alpha], ["rank"])
-        new = keep(k, new) if keep is not None else materialize(new)
-        n_moved, _ = count_moved(ranks, new, tolerance_pct)
-        ranks = new
-        if n_moved == 0:
+        old = ranks.select("title", F.col("rank").alias("_old"))
+        counted = Observation(f"moved_{k}_{id(engine)}")
+        new = (
+            engine.step(ranks, [alpha], ["rank"])
+            .join(old, "title", "left")
+            .observe(
+                counted,
+                F.count_if(
+                    F.col("_old").isNotNull() & moved(F.col("_old"), F.col("rank"), tolerance_pct)
+                ).alias("n_moved"),
+            )
+            .select("title", "rank")
+        )
+        ranks = keep(k, new) if keep is not None else materialize(new)
+        if int(counted.get["n_moved"]) == 0:
             converged = True
             break
     return SettledRun(ranks, k, converged)
