@@ -1,4 +1,4 @@
-"""Jobs over stored ranking state: resume a run, rank it, or judge it.
+"""Jobs over stored ranking state: resume a run, rank it, or inspect it.
 
 Stored state holds rows (title, outlinks, rank, iteration). Round 0 is the
 graph before ranking (pages only, rank null); later rounds also hold ghosts.

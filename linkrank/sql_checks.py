@@ -401,7 +401,7 @@ SELECT title, iteration, reason FROM (
 ) WHERE reason IS NOT NULL"""
 
 
-def oracle_queries() -> dict[str, str]:
+def sql_statements() -> dict[str, str]:
     """Statement per job name."""
     return {
         "dump_scan": DUMP_SCAN,

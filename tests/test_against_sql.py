@@ -5,10 +5,10 @@ import pytest
 from compare import ORDER_COLUMNS, diff_rows
 
 from linkrank import catalog
-from linkrank.sql_checks import oracle_queries
+from linkrank.sql_checks import sql_statements
 
 DATASETS = ["sf0.001", "odd"]
-NAMES = sorted(oracle_queries())
+NAMES = sorted(sql_statements())
 
 
 @pytest.fixture(scope="module")
@@ -30,7 +30,7 @@ def connections(data_root):
 def test_job_matches_sql(spark, data_root, connections, dataset, name):
     df = getattr(catalog, name)(spark, f"{data_root}/{dataset}")
     got = [tuple(r) for r in df.collect()]
-    relation = connections[dataset].sql(oracle_queries()[name])
+    relation = connections[dataset].sql(sql_statements()[name])
     assert list(df.columns) == list(relation.columns)
     problem = diff_rows(got, relation.fetchall(), df.columns, drop=ORDER_COLUMNS)
     assert problem is None, problem
