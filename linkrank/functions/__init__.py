@@ -7,6 +7,7 @@ from linkrank.functions.patterns import (
     TRIM_CHARS,
     body_capture,
     has_title,
+    is_page_capture,
     link_mentions,
     raw_target,
     strip_controls,
@@ -31,6 +32,7 @@ __all__ = [
     "TRIM_CHARS",
     "body_capture",
     "has_title",
+    "is_page_capture",
     "link_mentions",
     "raw_target",
     "strip_controls",

@@ -45,6 +45,17 @@ def has_title(c: Column | str) -> Column:
     return _col(c).rlike(TITLE_PATTERN)
 
 
+def is_page_capture(line: Column | str, capture: Column | str) -> Column:
+    """has_title(line), given the line's title_capture, without a second regex pass.
+
+    The first match of the title pattern captures '' only when it is the
+    literal "<title></title>", and any line holding that literal has a match,
+    so a line has a title element exactly when its capture is non-empty or it
+    contains "<title></title>".
+    """
+    return (_col(capture) != "") | _col(line).contains("<title></title>")
+
+
 def title_capture(c: Column | str) -> Column:
     """The untrimmed title of a page line ('' when there is none)."""
     return F.regexp_extract(_col(c), TITLE_PATTERN, 1)

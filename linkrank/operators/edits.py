@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.functions.patterns import has_title, strip_controls, title_capture
+from linkrank.functions.patterns import is_page_capture, strip_controls, title_capture
 from linkrank.sources.edits import EDIT_COLUMNS
 
 
@@ -50,10 +50,11 @@ def dump_apply_edits(dump: DataFrame, edits: DataFrame) -> DataFrame:
     untitled and junk lines stay as often as stored.
     """
     winners = winning_edits(edits)
+    captured = dump.select("value", title_capture(F.col("value")).alias("_raw"))
     line_title = F.when(
-        has_title(F.col("value")), strip_controls(title_capture(F.col("value")))
+        is_page_capture(F.col("value"), F.col("_raw")), strip_controls(F.col("_raw"))
     )
-    lines = dump.select("value", line_title.alias("_title"))
+    lines = captured.select("value", line_title.alias("_title"))
     kept = lines.join(
         winners.select(F.col("title").alias("_title")), "_title", "left_anti"
     ).select("value")

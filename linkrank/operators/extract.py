@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from linkrank.functions.patterns import (
     body_capture,
     has_title,
+    is_page_capture,
     link_mentions as mention_array,
     raw_target,
     strip_controls,
@@ -24,21 +25,25 @@ def page_filter(dump: DataFrame) -> DataFrame:
     return dump.filter(has_title(F.col("value")))
 
 
+def _titled_lines(dump: DataFrame) -> DataFrame:
+    """(value, raw_title) of page lines; the title regex runs once per line."""
+    captured = dump.select("value", title_capture(F.col("value")).alias("raw_title"))
+    return captured.filter(is_page_capture(F.col("value"), F.col("raw_title")))
+
+
 def page_titles(dump: DataFrame, keep_value: bool = False) -> DataFrame:
     """(title, raw_title) of every page line: the title capture and its trimmed form."""
-    raw = title_capture(F.col("value"))
-    columns = [strip_controls(raw).alias("title"), raw.alias("raw_title")]
+    columns = [strip_controls(F.col("raw_title")).alias("title"), "raw_title"]
     if keep_value:
-        columns.append(F.col("value"))
-    return page_filter(dump).select(*columns)
+        columns.append("value")
+    return _titled_lines(dump).select(*columns)
 
 
 def page_bodies(dump: DataFrame) -> DataFrame:
     """(title, raw_title, body): body is the first text element's capture, '' when absent."""
-    raw = title_capture(F.col("value"))
-    return page_filter(dump).select(
-        strip_controls(raw).alias("title"),
-        raw.alias("raw_title"),
+    return _titled_lines(dump).select(
+        strip_controls(F.col("raw_title")).alias("title"),
+        "raw_title",
         body_capture(F.col("value")).alias("body"),
     )
 
