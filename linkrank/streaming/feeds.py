@@ -12,6 +12,9 @@
   stores, per title, its lines' edges with their first positions; reading
   merges a title's versions into one outlink list.
 
+`compact_current_pages` and `compact_stream_graph` fold the batches written so
+far into one base, so reads stay proportional to the table, not its history.
+
 Targets and checkpoints are folders given by the caller; a later call with the
 same folders continues where the last one stopped.
 """
@@ -25,7 +28,10 @@ from linkrank.operators.edges import link_edges
 from linkrank.operators.edits import winning_edits
 from linkrank.operators.extract import link_targets, link_mentions, parsed_pages
 from linkrank.sources.edits import EDIT_COLUMNS, EDIT_SCHEMA, read_dump_stream, read_edits_stream
-from linkrank.streaming.upsert import batch_writer, read_versions, run_to_end, versions_max
+from linkrank.streaming.upsert import batch_writer, compact, read_versions, run_to_end, versions_max
+
+_PAGE_VERSIONS = "title string, edit_id bigint, edited_at timestamp, value string"
+_GRAPH_VERSIONS = "title string, links array<struct<pos:int,dst:string>>"
 
 
 def edits_stream_dedup(
@@ -67,15 +73,22 @@ def edits_stream_current_pages(
     return run_to_end(writer, checkpoint, until_caught_up)
 
 
+def _page_winners(versions: DataFrame) -> DataFrame:
+    """Per title the winning version, deletions (null value) included."""
+    return versions_max(versions, "title", ["edited_at", "edit_id"], ["value"])
+
+
 def read_current_pages(spark: SparkSession, table: str) -> DataFrame:
     """(title, edit_id, edited_at, value) of live pages in an upsert table of edits."""
-    versions = read_versions(
-        spark, table, "title string, edit_id bigint, edited_at timestamp, value string"
-    )
-    latest = versions_max(versions, "title", ["edited_at", "edit_id"], ["value"])
+    latest = _page_winners(read_versions(spark, table, _PAGE_VERSIONS))
     return latest.filter(F.col("value").isNotNull()).select("title", "edit_id", "edited_at", "value")
 
 
+def compact_current_pages(spark: SparkSession, table: str) -> int | None:
+    """Fold the page table's batches into a base of per-title winners, deletions kept."""
+    return compact(spark, table, _PAGE_VERSIONS, _page_winners)
+
+
 def _title_links(lines: DataFrame) -> DataFrame:
     """(title, links): per title of a batch, its edges as sorted (pos, dst) structs."""
     parsed = parsed_pages(lines)
@@ -110,17 +123,26 @@ def read_stream_graph(spark: SparkSession, table: str) -> DataFrame:
     A target's position is its first position over all of the title's lines;
     outlinks are ordered by that position, then by target.
     """
-    versions = read_versions(spark, table, "title string, links array<struct<pos:int,dst:string>>")
+    merged = _merged_links(read_versions(spark, table, _GRAPH_VERSIONS))
+    outlinks = F.col("links").getField("dst")
+    return merged.select(
+        "title", outlinks.alias("outlinks"), F.size(outlinks).cast("bigint").alias("n_outlinks")
+    )
+
+
+def _merged_links(versions: DataFrame) -> DataFrame:
+    """(title, links): one row per title, its targets at their first positions, sorted."""
     titles = versions.select("title").distinct()
     edges = (
         versions.select("title", F.explode("links").alias("l"))
         .groupBy("title", F.col("l.dst").alias("dst"))
         .agg(F.min("l.pos").alias("pos"))
     )
-    lists = edges.groupBy("title").agg(
-        F.sort_array(F.collect_list(F.struct("pos", "dst"))).getField("dst").alias("outlinks")
-    )
-    outlinks = F.coalesce(F.col("outlinks"), F.array().cast("array<string>"))
-    return titles.join(lists, "title", "left").select(
-        "title", outlinks.alias("outlinks"), F.size(outlinks).cast("bigint").alias("n_outlinks")
-    )
+    lists = edges.groupBy("title").agg(F.sort_array(F.collect_list(F.struct("pos", "dst"))).alias("links"))
+    empty = F.array().cast("array<struct<pos:int,dst:string>>")
+    return titles.join(lists, "title", "left").select("title", F.coalesce("links", empty).alias("links"))
+
+
+def compact_stream_graph(spark: SparkSession, table: str) -> int | None:
+    """Fold the graph table's batches into a base of one merged row per title."""
+    return compact(spark, table, _GRAPH_VERSIONS, _merged_links)

@@ -64,3 +64,55 @@ def test_stream_graph_equals_adjacency(spark, data_root, scratch):
     got = feeds.read_stream_graph(spark, table)
     want = dump_graph(read_dump(spark, source)).adjacency()
     assert diff_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()], got.columns) is None
+
+
+def test_compaction_keeps_deletions_against_late_edits(spark, scratch):
+    import datetime as dt
+
+    from linkrank.sources.edits import EDIT_SCHEMA
+
+    def at(hour):
+        return dt.datetime(2025, 3, 1, hour)
+
+    # Made-up feed: page T is edited, then deleted; a late edit older than the
+    # deletion arrives after compaction and must not bring T back.
+    first = [
+        (1, "T", at(1), at(1), "<page><title>T</title><text>[[U]]</text></page>"),
+        (2, "T", at(10), at(10), None),
+        (3, "U", at(2), at(2), "<page><title>U</title><text>x</text></page>"),
+    ]
+    late = [
+        (4, "T", at(5), at(20), "<page><title>T</title><text>old</text></page>"),
+        (5, "U", at(12), at(21), "<page><title>U</title><text>new</text></page>"),
+    ]
+    feed = os.path.join(scratch, "feed")
+    spark.createDataFrame(first, EDIT_SCHEMA).coalesce(1).write.parquet(os.path.join(feed, "part-000"))
+    table, progress = os.path.join(scratch, "table"), os.path.join(scratch, "progress")
+    feeds.edits_stream_current_pages(spark, f"{feed}/*", table, progress)
+    assert feeds.compact_current_pages(spark, table) is not None
+    spark.createDataFrame(late, EDIT_SCHEMA).coalesce(1).write.parquet(os.path.join(feed, "part-001"))
+    feeds.edits_stream_current_pages(spark, f"{feed}/*", table, progress)
+    got = {r.title: (r.edit_id, r.value) for r in feeds.read_current_pages(spark, table).collect()}
+    assert got == {"U": (5, "<page><title>U</title><text>new</text></page>")}
+    assert feeds.compact_current_pages(spark, table) is not None
+    again = {r.title: r.edit_id for r in feeds.read_current_pages(spark, table).collect()}
+    assert again == {"U": 5}
+
+
+def test_compacted_graph_equals_adjacency(spark, data_root, scratch):
+    source = f"{data_root}/sf0.001/wiki_dump.parquet"
+    feed = _split(spark, source, os.path.join(scratch, "feed"), 4, None)
+    table, progress = os.path.join(scratch, "table"), os.path.join(scratch, "progress")
+    partial = os.path.join(scratch, "partial")
+    os.makedirs(partial)
+    names = sorted(os.listdir(feed))
+    for name in names[:2]:
+        os.rename(os.path.join(feed, name), os.path.join(partial, name))
+    feeds.dump_stream_graph(spark, f"{partial}/*", table, progress, format="parquet", max_files_per_trigger=1)
+    feeds.compact_stream_graph(spark, table)
+    for name in names[2:]:
+        os.rename(os.path.join(feed, name), os.path.join(partial, name))
+    feeds.dump_stream_graph(spark, f"{partial}/*", table, progress, format="parquet", max_files_per_trigger=1)
+    got = feeds.read_stream_graph(spark, table)
+    want = dump_graph(read_dump(spark, source)).adjacency()
+    assert diff_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()], got.columns) is None
