@@ -2,7 +2,6 @@
 
 import re
 
-from pyspark.sql import functions as F
 
 from linkrank import catalog
 from linkrank.operators.graph import in_degree
@@ -75,4 +74,3 @@ def test_extraction_reads_one_column_and_pushes_nothing_to_python(spark, data_ro
     assert "ReadSchema: struct<value:string>" in plan
     scan = catalog.edits_current_pages(spark, f"{data_root}/sf0.001")
     assert "received_at" not in _plan(scan).split("ReadSchema:")[1].split("\n")[0]
-    assert F is not None

@@ -5,7 +5,6 @@ import os
 
 import pytest
 from conftest import dump_of, page
-from pyspark.sql import functions as F
 
 from linkrank.operators.order import ranking, ranking_top_k
 from linkrank.plans import jobs
