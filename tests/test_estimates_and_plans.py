@@ -2,7 +2,6 @@
 
 import re
 
-
 from linkrank import catalog
 from linkrank.operators.graph import in_degree
 from linkrank.plans.graphs import dump_graph
