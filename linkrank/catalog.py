@@ -354,6 +354,10 @@ def refreshed_ranking(spark: SparkSession, data_dir: str, rounds: int = 10, alph
     return order.ranking(pagerank.pagerank_fixed(dump_graph(merged).rank_graph(), rounds, alpha))
 
 
+def ranking_edit_impact(spark: SparkSession, data_dir: str, rounds: int = 10, alpha: float = 0.15) -> DataFrame:
+    return jobs.ranking_edit_impact(_dump(spark, data_dir), read_edits(spark, edits_path(data_dir)), rounds, alpha)
+
+
 def edits_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     table = scratch_path(spark, "edits-table")
     feeds.edits_stream_dedup(spark, edits_path(data_dir), table, scratch_path(spark, "edits-progress"))

@@ -19,6 +19,7 @@ from linkrank.functions.rankmath import (
     check_alpha,
     check_rounds,
 )
+from linkrank.operators.edits import dump_apply_edits
 from linkrank.operators.order import ranking
 from linkrank.plans.graphs import dump_graph, read_graph_store, stored_graph
 from linkrank.plans.pagerank import (
@@ -178,3 +179,37 @@ def variant_rank_comparison(
         )
         tagged = part if tagged is None else tagged.unionByName(part)
     return tagged.groupBy("title").agg(*[F.max(c).alias(c) for c in names.values()])
+
+
+def ranking_edit_impact(
+    dump: DataFrame, edits: DataFrame, rounds: int = DEFAULT_ROUNDS, alpha: float = DEFAULT_ALPHA
+) -> DataFrame:
+    """How the edit feed moves titles in the ranking.
+
+    Ranks the dump as stored and the dump with the feed applied, and returns
+    (title, rank_before, rank_after, position_before, position_after,
+    position_change) per title ranked in either; position_change is
+    position_before - position_after, so a positive value means the title
+    moved up. The two rankings are merged with one grouped aggregate.
+    """
+    rounds = check_rounds(rounds)
+    alpha = check_alpha(alpha)
+    before = ranking(pagerank_fixed(dump_graph(dump).rank_graph(), rounds, alpha))
+    after = ranking(
+        pagerank_fixed(dump_graph(dump_apply_edits(dump, edits)).rank_graph(), rounds, alpha)
+    )
+    none_d = F.lit(None).cast("double")
+    none_l = F.lit(None).cast("bigint")
+    tagged = before.select(
+        "title", F.col("rank").alias("rank_before"), none_d.alias("rank_after"),
+        F.col("position").alias("position_before"), none_l.alias("position_after"),
+    ).unionByName(after.select(
+        "title", none_d.alias("rank_before"), F.col("rank").alias("rank_after"),
+        none_l.alias("position_before"), F.col("position").alias("position_after"),
+    ))
+    merged = tagged.groupBy("title").agg(
+        *[F.max(c).alias(c) for c in ("rank_before", "rank_after", "position_before", "position_after")]
+    )
+    return merged.withColumn(
+        "position_change", (F.col("position_before") - F.col("position_after")).cast("bigint")
+    )

@@ -309,6 +309,18 @@ DUMP_APPLY_EDITS = f"WITH {_MERGED}\nSELECT value FROM merged"
 REFRESHED_RANKING = f"WITH {_MERGED},\n{_graph('merged')},\n{_rounds(0.15, 10)}\n{_ranked('r10')}"
 DUMP_STREAM_GRAPH = ADJACENCY
 
+RANKING_EDIT_IMPACT = f"""SELECT coalesce(b.title, a.title) AS title,
+       b.rank AS rank_before, a.rank AS rank_after,
+       b.position AS position_before, a.position AS position_after,
+       CAST(b.position - a.position AS BIGINT) AS position_change
+FROM (WITH {_fixed()}
+      {_ranked('r10')}) b
+FULL OUTER JOIN (WITH {_MERGED},
+      {_graph('merged')},
+      {_rounds(0.15, 10)}
+      {_ranked('r10')}) a
+ON a.title = b.title"""
+
 # Stored state
 
 _STATE = """st AS (SELECT DISTINCT ON (iteration, title) title, outlinks, rank, iteration FROM rank_state),
@@ -455,6 +467,7 @@ def sql_statements() -> dict[str, str]:
         "dump_apply_edits": DUMP_APPLY_EDITS,
         "refreshed_ranking": REFRESHED_RANKING,
         "dump_stream_graph": DUMP_STREAM_GRAPH,
+        "ranking_edit_impact": RANKING_EDIT_IMPACT,
         "state_ranking": STATE_RANKING,
         "state_movement": STATE_MOVEMENT,
         "state_pagerank_fixed": STATE_PAGERANK_FIXED,
