@@ -220,9 +220,11 @@ def rank_movement(
     g = _graph(spark, data_dir)
     engine = pagerank.RankEngine(g.rank_graph())
     if engine.n == 0:
+        engine.release()
         return spark.createDataFrame([(0, 0)], "n_moved bigint, n_compared bigint")
     old = engine.run(k - 1, [alpha], ["rank"])
     new = engine.run(1, [alpha], ["rank"], start=old, first_round=k)
+    engine.release()
     return rank.rank_movement(old, new, tolerance_pct)
 
 

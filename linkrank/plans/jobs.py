@@ -91,6 +91,7 @@ def dump_to_ranking_converged(
     stored = read_graph_store(spark, round_path(state, 0))
     engine = RankEngine(stored_graph(stored))
     if engine.n == 0:
+        engine.release()
         empty = "position bigint, title string, rank double, rounds int, converged boolean"
         spark.createDataFrame([], "value string").write.text(output_path)
         return spark.createDataFrame([], empty)

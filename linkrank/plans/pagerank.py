@@ -189,6 +189,7 @@ def pagerank_fixed(
     rounds = check_rounds(rounds)
     engine = RankEngine(graph, hot_degree)
     if engine.n == 0:
+        engine.release()
         return empty_ranks(engine.spark)
     ranks = engine.run(rounds, [alpha], ["rank"])
     engine.release()
@@ -214,6 +215,7 @@ def pagerank_alpha_sweep(
         return spark.createDataFrame([], schema)
     engine = RankEngine(graph, hot_degree)
     if engine.n == 0:
+        engine.release()
         return spark.createDataFrame([], schema)
     columns = [f"rank_{i}" for i in range(len(values))]
     ranks = engine.run(rounds, values, columns)
@@ -291,6 +293,7 @@ def pagerank_converged(
     max_rounds = check_rounds(max_rounds, minimum=1)
     engine = RankEngine(graph, hot_degree)
     if engine.n == 0:
+        engine.release()
         return engine.spark.createDataFrame([], "title string, rank double, rounds int, converged boolean")
     run = run_until_settled(engine, alpha, tolerance_pct, max_rounds, engine.initial(["rank"]))
     engine.release()
@@ -315,6 +318,7 @@ def rank_trace(
         return spark.createDataFrame([], schema)
     engine = RankEngine(graph, hot_degree)
     if engine.n == 0:
+        engine.release()
         return spark.createDataFrame([], schema)
     rows = []
 
