@@ -12,12 +12,11 @@ Preparation runs once per graph:
 
 Each round is then one plan: cold edges join the previous ranks by source in
 a shuffled hash join (only the ranks move, hashed per partition), hot edges
-join a broadcast of the hot sources' ranks,
-every page adds a 0.0 share, and one grouped sum with map-side partial
-aggregation produces the new ranks. The new ranks are checkpointed (or written
-as a snapshot) so lineage never grows past one round and a lost executor costs
-one round at most. Only scalars such as N and the count of moving vertices
-reach the driver.
+join a broadcast of the hot sources' ranks, every page adds a 0.0 share, and
+one grouped sum with map-side partial aggregation produces the new ranks. The
+new ranks are checkpointed (or written as a snapshot) so lineage never grows
+past one round and a lost executor costs one round at most. Only scalars such
+as N and the count of moving vertices reach the driver.
 
 Several jump probabilities can share one run: each gets its own rank column,
 and every round still reads the edges once.
