@@ -11,7 +11,6 @@ from linkrank.operators.edges import edges_by_rule
 from linkrank.operators.extract import link_mentions, link_targets, parsed_pages
 from linkrank.operators.graph import adjacency
 from linkrank.plans.pagerank import RankGraph, materialize
-from linkrank.sources.state import write_round
 
 
 @dataclass
@@ -80,12 +79,5 @@ def graph_store(dump: DataFrame, path: str) -> None:
     table.write.mode("errorifexists").parquet(path)
 
 
-def graph_store_round(dump: DataFrame, base: str) -> str:
-    """Store the unranked graph as round 0 of a snapshot folder."""
-    graph = dump_graph(dump)
-    table = graph.adjacency().select("title", "outlinks", F.lit(None).cast("double").alias("rank"))
-    return write_round(table, base, 0)
-
-
 def read_graph_store(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema("title string, outlinks array<string>, rank double").parquet(path)

@@ -24,7 +24,6 @@ STATE_SCHEMA = T.StructType(
         T.StructField("iteration", T.IntegerType()),
     ]
 )
-STATE_COLUMNS = ["title", "outlinks", "rank"]
 _ROUND_FOLDER = re.compile(r"^iteration=(\d+)$")
 
 
