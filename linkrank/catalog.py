@@ -261,6 +261,10 @@ def variant_rank_comparison(spark: SparkSession, data_dir: str, rounds: int = 10
     return jobs.variant_rank_comparison(_dump(spark, data_dir), rounds, alpha)
 
 
+def rank_rule_divergence_top(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    return jobs.rank_rule_divergence_top(_dump(spark, data_dir), k)
+
+
 def ranking(spark: SparkSession, data_dir: str, rounds: int = 10, alpha: float = 0.15) -> DataFrame:
     return order.ranking(pagerank_fixed(spark, data_dir, rounds, alpha))
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkrank.functions.rankmath import (
@@ -182,6 +182,30 @@ def variant_rank_comparison(
     return tagged.groupBy("title").agg(*[F.max(c).alias(c) for c in names.values()])
 
 
+def rank_rule_divergence_top(
+    dump: DataFrame, k: int = 100, rounds: int = DEFAULT_ROUNDS, alpha: float = DEFAULT_ALPHA
+) -> DataFrame:
+    """The k titles whose rank differs most between the three link rules.
+
+    spread is the largest minus the smallest of rank_default, rank_raw and
+    rank_mixed, a rule that does not rank the title counting as 0. Rows are
+    numbered by spread descending, then title; the top k are kept, chosen by a
+    take-ordered that keeps only k rows per partition.
+    """
+    k = int(k)
+    if k < 0:
+        raise ValueError(f"k must be >= 0, got {k}")
+    compared = variant_rank_comparison(dump, rounds, alpha)
+    values = [F.coalesce(F.col(c), F.lit(0.0)) for c in ("rank_default", "rank_raw", "rank_mixed")]
+    spread = (F.greatest(*values) - F.least(*values)).alias("spread")
+    order = [F.desc("spread"), F.asc("title")]
+    best = compared.select("title", "rank_default", "rank_raw", "rank_mixed", spread).orderBy(*order).limit(k)
+    return best.select(
+        F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("position"),
+        "title", "rank_default", "rank_raw", "rank_mixed", "spread",
+    )
+
+
 def ranking_edit_impact(
     dump: DataFrame, edits: DataFrame, rounds: int = DEFAULT_ROUNDS, alpha: float = DEFAULT_ALPHA
 ) -> DataFrame:

@@ -284,6 +284,16 @@ SELECT title, max(d) AS rank_default, max(r) AS rank_raw, max(m) AS rank_mixed F
 
 VARIANT_RANK_COMPARISON = _variants()
 
+RANK_RULE_DIVERGENCE_TOP = f"""SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY spread DESC, title) AS BIGINT) AS position,
+         title, rank_default, rank_raw, rank_mixed, spread
+  FROM (
+    SELECT title, rank_default, rank_raw, rank_mixed,
+           greatest(coalesce(rank_default, 0), coalesce(rank_raw, 0), coalesce(rank_mixed, 0))
+           - least(coalesce(rank_default, 0), coalesce(rank_raw, 0), coalesce(rank_mixed, 0)) AS spread
+    FROM ({VARIANT_RANK_COMPARISON})))
+WHERE position <= 100"""
+
 # The edit feed
 
 _WINNERS = """winners AS (
@@ -460,6 +470,7 @@ def sql_statements() -> dict[str, str]:
         "dump_to_ranking": DUMP_TO_RANKING,
         "dump_to_ranking_converged": DUMP_TO_RANKING_CONVERGED,
         "variant_rank_comparison": VARIANT_RANK_COMPARISON,
+        "rank_rule_divergence_top": RANK_RULE_DIVERGENCE_TOP,
         "edits_dedup": EDITS_DEDUP,
         "edits_stream_dedup": EDITS_STREAM_DEDUP,
         "edits_current_pages": EDITS_CURRENT_PAGES,
