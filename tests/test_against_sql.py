@@ -36,5 +36,6 @@ def test_job_matches_sql(spark, data_root, connections, dataset, name):
     assert problem is None, problem
     if "position" in df.columns or "line_no" in df.columns:
         column = "position" if "position" in df.columns else "line_no"
-        ordered = sorted(got, key=lambda r: (-r[df.columns.index("rank")], r[df.columns.index("title")]))
+        score = df.columns.index("spread" if "spread" in df.columns else "rank")
+        ordered = sorted(got, key=lambda r: (-r[score], r[df.columns.index("title")]))
         assert [r[df.columns.index(column)] for r in ordered] == list(range(1, len(got) + 1))
