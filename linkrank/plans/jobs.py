@@ -24,6 +24,8 @@ from linkrank.operators.order import ranking
 from linkrank.plans.graphs import dump_graph, read_graph_store, stored_graph
 from linkrank.plans.pagerank import (
     RankEngine,
+    RankGraph,
+    materialize,
     pagerank_fixed,
     run_until_settled,
 )
@@ -154,7 +156,12 @@ def ranks_by_rule(
     graphs = {rules[0]: base}
     for rule in rules[1:]:
         graphs[rule] = base.with_rule(rule)
-    return {rule: pagerank_fixed(g.rank_graph(), rounds, alpha) for rule, g in graphs.items()}
+    pages = materialize(base.pages)
+    n = pages.count()
+    return {
+        rule: pagerank_fixed(RankGraph(pages, g.edges.select("src", "dst"), n, pages_ready=True), rounds, alpha)
+        for rule, g in graphs.items()
+    }
 
 
 def variant_rank_comparison(

@@ -60,11 +60,14 @@ class RankGraph:
     edges: (src, dst); parallel edges and self-loops are allowed and each row
            carries a share; deg(u) is the number of u's rows.
     n:     the divisor N; None counts the pages.
+    pages_ready: the pages are already materialised (and n given), so several
+           runs over one page table do not copy it again.
     """
 
     pages: DataFrame
     edges: DataFrame
     n: int | None = None
+    pages_ready: bool = False
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -83,7 +86,8 @@ class RankEngine:
     def __init__(self, graph: RankGraph, hot_degree: int | None = None):
         self.spark = graph.edges.sparkSession
         partitions = _partitions(self.spark)
-        self.pages = materialize(graph.pages.select("title"))
+        ready = graph.pages_ready and graph.n is not None
+        self.pages = graph.pages.select("title") if ready else materialize(graph.pages.select("title"))
         self.n = int(graph.n) if graph.n is not None else self.pages.count()
         # The edge table is used three times below; it is kept for the duration
         # of preparation. Its lineage reaches back only to the caller's input,
