@@ -348,6 +348,10 @@ def edits_current_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return edit_ops.edits_current_pages(read_edits(spark, edits_path(data_dir)))
 
 
+def edits_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return edit_ops.edits_delivery_lag(read_edits(spark, edits_path(data_dir)))
+
+
 def dump_apply_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = edit_ops.dump_apply_edits(_dump(spark, data_dir), read_edits(spark, edits_path(data_dir)))
     folder = scratch_path(spark, "merged-dump")

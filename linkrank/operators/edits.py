@@ -60,3 +60,23 @@ def dump_apply_edits(dump: DataFrame, edits: DataFrame) -> DataFrame:
     ).select("value")
     added = winners.filter(F.col("value").isNotNull()).select("value")
     return kept.unionByName(added)
+
+
+def edits_delivery_lag(edits: DataFrame, late_after_seconds: float = 3600.0) -> DataFrame:
+    """(day, n_edits, n_late, max_lag_seconds, mean_lag_seconds) per UTC day of edited_at.
+
+    Each edit counts once however often it was delivered. Its lag is
+    received_at - edited_at in seconds; it is late when the lag exceeds
+    late_after_seconds. The day is taken from epoch seconds, so it does not
+    depend on the session's time zone.
+    """
+    distinct = edits_dedup(edits)
+    lag = (F.unix_micros("received_at") - F.unix_micros("edited_at")) / F.lit(1_000_000.0)
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("edited_at") / F.lit(86400)).cast("int"))
+    rows = distinct.select(day.alias("day"), lag.alias("lag"))
+    return rows.groupBy("day").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_edits"),
+        F.count_if(F.col("lag") > F.lit(float(late_after_seconds))).cast("bigint").alias("n_late"),
+        F.max("lag").alias("max_lag_seconds"),
+        F.avg("lag").alias("mean_lag_seconds"),
+    )

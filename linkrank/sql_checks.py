@@ -305,6 +305,14 @@ _WINNERS = """winners AS (
 EDITS_DEDUP = """SELECT edit_id, title, edited_at, received_at, value
 FROM (SELECT *, row_number() OVER (PARTITION BY edit_id) AS rn FROM page_edits) WHERE rn = 1"""
 EDITS_STREAM_DEDUP = EDITS_DEDUP
+
+EDITS_DELIVERY_LAG = f"""SELECT CAST(edited_at AS DATE) AS day,
+       CAST(count(*) AS BIGINT) AS n_edits,
+       CAST(count(*) FILTER (WHERE lag > 3600.0) AS BIGINT) AS n_late,
+       max(lag) AS max_lag_seconds, avg(lag) AS mean_lag_seconds
+FROM (SELECT edited_at, (epoch_us(received_at) - epoch_us(edited_at)) / 1000000.0 AS lag
+      FROM ({EDITS_DEDUP}))
+GROUP BY CAST(edited_at AS DATE)"""
 EDITS_CURRENT_PAGES = f"WITH {_WINNERS}\nSELECT title, edit_id, edited_at, value FROM winners WHERE value IS NOT NULL"
 EDITS_STREAM_CURRENT_PAGES = EDITS_CURRENT_PAGES
 
@@ -473,6 +481,7 @@ def sql_statements() -> dict[str, str]:
         "rank_rule_divergence_top": RANK_RULE_DIVERGENCE_TOP,
         "edits_dedup": EDITS_DEDUP,
         "edits_stream_dedup": EDITS_STREAM_DEDUP,
+        "edits_delivery_lag": EDITS_DELIVERY_LAG,
         "edits_current_pages": EDITS_CURRENT_PAGES,
         "edits_stream_current_pages": EDITS_STREAM_CURRENT_PAGES,
         "dump_apply_edits": DUMP_APPLY_EDITS,

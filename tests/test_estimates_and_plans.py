@@ -73,3 +73,14 @@ def test_extraction_reads_one_column_and_pushes_nothing_to_python(spark, data_ro
     assert "ReadSchema: struct<value:string>" in plan
     scan = catalog.edits_current_pages(spark, f"{data_root}/sf0.001")
     assert "received_at" not in _plan(scan).split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_delivery_lag_does_not_depend_on_session_time_zone(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    utc = sorted(tuple(r) for r in catalog.edits_delivery_lag(spark, folder).collect())
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        local = sorted(tuple(r) for r in catalog.edits_delivery_lag(spark, folder).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == local and utc
