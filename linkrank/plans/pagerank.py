@@ -81,7 +81,11 @@ def _partitions(spark: SparkSession) -> int:
 
 
 class RankEngine:
-    """A graph prepared for repeated rounds; see the module docstring for the plan."""
+    """A graph prepared for repeated rounds; see the module docstring for the plan.
+
+    hot_degree fixes the hot threshold instead of total / P (mainly for tests);
+    at most total / hot_degree sources are then hot.
+    """
 
     def __init__(self, graph: RankGraph, hot_degree: int | None = None):
         self.spark = graph.edges.sparkSession
@@ -190,6 +194,13 @@ def pagerank_fixed(
     """(title, rank) after a fixed number of rounds; round 0 gives each page 1/N."""
     alpha = check_alpha(alpha)
     rounds = check_rounds(rounds)
+    if rounds == 0:
+        # Round 0 needs only the pages and N, not a prepared edge table.
+        pages = graph.pages.select("title") if graph.pages_ready else materialize(graph.pages.select("title"))
+        n = int(graph.n) if graph.n is not None else pages.count()
+        if n == 0:
+            return empty_ranks(graph.edges.sparkSession)
+        return pages.select("title", F.lit(1.0 / n).alias("rank"))
     engine = RankEngine(graph, hot_degree)
     if engine.n == 0:
         engine.release()
