@@ -9,7 +9,7 @@ from linkrank.functions.patterns import has_title, is_page_capture, title_captur
 PIECES = ["<title>", "</title>", "<title></title>", " ", "\r", "\u0085", " ", "A", "é", "<", ">", "/"]
 
 
-@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=5, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.lists(st.sampled_from(PIECES), max_size=8).map("".join), min_size=200, max_size=200))
 def test_capture_rule_equals_pattern(spark, lines):
     df = spark.createDataFrame([(line,) for line in lines], "value string")
