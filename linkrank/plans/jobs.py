@@ -150,18 +150,29 @@ def ranks_by_rule(
     rules: Sequence[str] = ("default", "raw", "mixed"),
     rounds: int = DEFAULT_ROUNDS,
     alpha: float = DEFAULT_ALPHA,
-) -> dict[str, DataFrame]:
-    """Ranks of one parsed dump under several link rules; the dump is parsed once."""
+) -> DataFrame:
+    """(title, rank_<rule>...) of one parsed dump under several link rules, in one run.
+
+    The rules' edge tables are tagged and ranked together: every round reads
+    all of them once, and each rule keeps its own rank column, null where that
+    rule does not rank the title.
+    """
     base = dump_graph(dump, rules[0])
-    graphs = {rules[0]: base}
-    for rule in rules[1:]:
-        graphs[rule] = base.with_rule(rule)
+    tagged = None
+    for i, rule in enumerate(rules):
+        edges = (base if i == 0 else base.with_rule(rule)).edges
+        part = edges.select("src", "dst", F.lit(i).alias("rule"))
+        tagged = part if tagged is None else tagged.unionByName(part)
     pages = materialize(base.pages)
     n = pages.count()
-    return {
-        rule: pagerank_fixed(RankGraph(pages, g.edges.select("src", "dst"), n, pages_ready=True), rounds, alpha)
-        for rule, g in graphs.items()
-    }
+    columns = [f"rank_{rule}" for rule in rules]
+    if n == 0:
+        schema = ", ".join(["title string"] + [f"{c} double" for c in columns])
+        return dump.sparkSession.createDataFrame([], schema)
+    engine = RankEngine(RankGraph(pages, tagged, n, pages_ready=True))
+    ranks = engine.run(rounds, [alpha] * len(rules), columns)
+    engine.release()
+    return ranks
 
 
 def variant_rank_comparison(
@@ -169,24 +180,12 @@ def variant_rank_comparison(
 ) -> DataFrame:
     """(title, rank_default, rank_raw, rank_mixed): each null where that rule ranks no such title.
 
-    The three rankings are merged with one grouped aggregate instead of two
-    outer joins.
+    All three link rules are ranked in one run over their tagged edges.
     """
     rounds = check_rounds(rounds)
     alpha = check_alpha(alpha)
     ranks = ranks_by_rule(dump, ("default", "raw", "mixed"), rounds, alpha)
-    names = {"default": "rank_default", "raw": "rank_raw", "mixed": "rank_mixed"}
-    tagged = None
-    for rule, table in ranks.items():
-        part = table.select(
-            "title",
-            *[
-                (F.col("rank") if rule == other else F.lit(None).cast("double")).alias(names[other])
-                for other in names
-            ],
-        )
-        tagged = part if tagged is None else tagged.unionByName(part)
-    return tagged.groupBy("title").agg(*[F.max(c).alias(c) for c in names.values()])
+    return ranks.select("title", "rank_default", "rank_raw", "rank_mixed")
 
 
 def rank_rule_divergence_top(

@@ -96,7 +96,9 @@ class RankEngine:
         # The edge table is used three times below; it is kept for the duration
         # of preparation. Its lineage reaches back only to the caller's input,
         # which the graph builders materialise.
-        edges = graph.edges.select("src", "dst").persist(StorageLevel.MEMORY_AND_DISK)
+        self.ruled = "rule" in graph.edges.columns
+        keys = ["src", "rule"] if self.ruled else ["src"]
+        edges = graph.edges.select("src", "dst", *keys[1:]).persist(StorageLevel.MEMORY_AND_DISK)
         stats = (
             edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
             .agg(F.sum("deg").alias("total"), F.max("deg").alias("top"))
@@ -116,9 +118,18 @@ class RankEngine:
                 .filter(F.col("deg") > threshold)
             )
             self.hot_titles = hot.select("title")
+            if self.ruled:
+                # Degrees per (source, rule) of the few hot sources: at most
+                # `partitions` times the number of rules rows.
+                hot = materialize(
+                    edges.join(F.broadcast(self.hot_titles), F.col("src") == F.col("title"))
+                    .groupBy(F.col("src").alias("title"), "rule")
+                    .agg(F.count(F.lit(1)).alias("deg"))
+                )
+            on = [F.col("src") == F.col("title")] + ([edges["rule"] == hot["rule"]] if self.ruled else [])
             self.hot = materialize(
-                edges.join(F.broadcast(hot), F.col("src") == F.col("title"))
-                .select("src", "dst", "deg")
+                edges.join(F.broadcast(hot), on)
+                .select("src", "dst", "deg", *[edges[k] for k in keys[1:]])
                 .repartition(partitions, "src", "dst")
             )
             cold = edges.join(F.broadcast(self.hot_titles), F.col("src") == F.col("title"), "left_anti")
@@ -127,7 +138,7 @@ class RankEngine:
         # A lost block is rebuilt from the edges' own short lineage.
         self.cold = (
             cold.repartition(partitions, "src")
-            .withColumn("deg", F.count(F.lit(1)).over(Window.partitionBy("src")))
+            .withColumn("deg", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
         self.cold.count()
@@ -145,8 +156,17 @@ class RankEngine:
         """One round from `ranks` (title, *columns) to the next round's ranks."""
 
         def shares(joined: DataFrame) -> DataFrame:
+            if not self.ruled:
+                return joined.select(
+                    F.col("dst").alias("title"), *[(F.col(c) / F.col("deg")).alias(c) for c in columns]
+                )
+            # Column i takes only the shares of rule i, and counts them, so a
+            # title reached by no rule-i edge stays unranked under rule i.
             return joined.select(
-                F.col("dst").alias("title"), *[(F.col(c) / F.col("deg")).alias(c) for c in columns]
+                F.col("dst").alias("title"),
+                *[F.when(F.col("rule") == i, F.col(c) / F.col("deg")).alias(c) for i, c in enumerate(columns)],
+                *[F.when(F.col("rule") == i, F.lit(1)).alias(f"_in{i}") for i in range(len(columns))],
+                F.lit(None).cast("int").alias("_page"),
             )
 
         previous = ranks.select("title", *columns)
@@ -155,14 +175,32 @@ class RankEngine:
         if self.hot is not None:
             hot_ranks = previous.join(F.broadcast(self.hot_titles), "title")
             parts.append(shares(self.hot.join(F.broadcast(hot_ranks), F.col("src") == F.col("title"))))
-        parts.append(self.pages.select("title", *[F.lit(0.0).alias(c) for c in columns]))
+        zeros = [F.lit(0.0).alias(c) for c in columns]
+        if self.ruled:
+            zeros += [F.lit(None).cast("int").alias(f"_in{i}") for i in range(len(columns))]
+            zeros.append(F.lit(1).alias("_page"))
+        parts.append(self.pages.select("title", *zeros))
         received = parts[0]
         for part in parts[1:]:
             received = received.unionByName(part)
-        inflow = received.groupBy("title").agg(*[F.sum(c).alias(c) for c in columns])
-        return inflow.select(
-            "title", *[jump_rank(a, self.n, F.col(c)).alias(c) for a, c in zip(alphas, columns)]
+        if not self.ruled:
+            inflow = received.groupBy("title").agg(*[F.sum(c).alias(c) for c in columns])
+            return inflow.select(
+                "title", *[jump_rank(a, self.n, F.col(c)).alias(c) for a, c in zip(alphas, columns)]
+            )
+        inflow = received.groupBy("title").agg(
+            *[F.sum(c).alias(c) for c in columns],
+            *[F.count(f"_in{i}").alias(f"_in{i}") for i in range(len(columns))],
+            F.count("_page").alias("_page"),
         )
+        ranked = [
+            F.when(
+                (F.col("_page") > 0) | (F.col(f"_in{i}") > 0),
+                jump_rank(a, self.n, F.coalesce(F.col(c), F.lit(0.0))),
+            ).alias(c)
+            for i, (a, c) in enumerate(zip(alphas, columns))
+        ]
+        return inflow.select("title", *ranked)
 
     def run(
         self,

@@ -173,3 +173,24 @@ def test_hot_path_on_a_real_dump(spark, data_root):
     hot = _ranks(pagerank_fixed(graph, 5, hot_degree=20))
     assert set(hot) == set(cold)
     assert all(math.isclose(hot[t], cold[t], rel_tol=1e-12) for t in cold)
+
+
+def test_fused_rules_equal_separate_runs_also_when_hot(spark):
+    from pyspark.sql import functions as F
+
+    lines = MIXED + [page("F", "[[ A ]][[A]][[ B]][[B]][[X]]"), page(" G ", "[[ G ]][[G]][[ C]]")]
+    base = dump_graph(dump_of(spark, lines))
+    rules = ["default", "raw", "mixed"]
+    graphs = [base if i == 0 else base.with_rule(r) for i, r in enumerate(rules)]
+    alone = [_ranks(pagerank_fixed(g.rank_graph(), 4)) for g in graphs]
+    tagged = None
+    for i, g in enumerate(graphs):
+        part = g.edges.select("src", "dst", F.lit(i).alias("rule"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    for hot in (None, 1):
+        engine = RankEngine(RankGraph(base.pages, tagged), hot_degree=hot)
+        fused = engine.run(4, [0.15] * 3, ["r0", "r1", "r2"]).collect()
+        engine.release()
+        for i, want in enumerate(alone):
+            got = {r.title: r[f"r{i}"] for r in fused if r[f"r{i}"] is not None}
+            _close(got, want, 1e-15)
