@@ -34,6 +34,11 @@ _PAGE_VERSIONS = "title string, edit_id bigint, edited_at timestamp, value strin
 _GRAPH_VERSIONS = "title string, links array<struct<pos:int,dst:string>>"
 
 
+ROCKSDB_PROVIDER = (
+    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+)
+
+
 def edits_stream_dedup(
     spark: SparkSession,
     feed_path: str,
@@ -41,8 +46,18 @@ def edits_stream_dedup(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     until_caught_up: bool = True,
+    state_store: str | None = None,
 ):
-    """Append each new edit of the feed to `table` exactly once."""
+    """Append each new edit of the feed to `table` exactly once.
+
+    The ids seen so far live in the state store. state_store="rocksdb" sets
+    the session's provider to RocksDB (kept on local disk, not in executor
+    memory) before the query starts; by default the session's setting is used.
+    """
+    if state_store == "rocksdb":
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    elif state_store is not None:
+        raise ValueError(f"unknown state store {state_store!r}; use 'rocksdb' or None")
     stream = read_edits_stream(spark, feed_path, max_files_per_trigger)
     writer = (
         stream.select(*EDIT_COLUMNS)
