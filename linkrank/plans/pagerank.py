@@ -372,34 +372,36 @@ def rank_trace(
     if engine.n == 0:
         engine.release()
         return spark.createDataFrame([], schema)
-    rows = []
+    # Each round's figures are observed while the round is checkpointed: the
+    # metrics sit in the job's final stage, whose partitions count once.
+    observed = []
+    previous = [engine.initial(["rank"])]
 
     def keep(k: int, new: DataFrame) -> DataFrame:
-        done = materialize(new)
-        rows.append((k, done))
-        return done
-
-    start = engine.initial(["rank"])
-    engine.run(rounds, [alpha], ["rank"], start=start, keep=keep)
-    engine.release()
-    previous = start
-    summaries = []
-    for k, ranks in rows:
-        pair = ranks.join(previous.select("title", F.col("rank").alias("_old")), "title", "left")
-        summaries.append(
-            pair.agg(
-                F.lit(k).cast("int").alias("round"),
-                F.count(F.lit(1)).cast("bigint").alias("n_vertices"),
+        figures = Observation(f"trace_{k}_{id(engine)}")
+        old = previous[0].select("title", F.col("rank").alias("_old"))
+        done = materialize(
+            new.join(old, "title", "left")
+            .observe(
+                figures,
+                F.count(F.lit(1)).alias("n_vertices"),
                 F.sum("rank").alias("rank_sum"),
                 F.min("rank").alias("min_rank"),
                 F.max("rank").alias("max_rank"),
                 F.count_if(
                     F.col("_old").isNotNull() & moved(F.col("_old"), F.col("rank"), tolerance_pct)
-                ).cast("bigint").alias("n_moved"),
+                ).alias("n_moved"),
             )
+            .select("title", "rank")
         )
-        previous = ranks
-    result = summaries[0]
-    for summary in summaries[1:]:
-        result = result.unionByName(summary)
-    return result
+        observed.append((k, figures.get))
+        previous[0] = done
+        return done
+
+    engine.run(rounds, [alpha], ["rank"], start=previous[0], keep=keep)
+    engine.release()
+    rows = [
+        (k, int(m["n_vertices"]), float(m["rank_sum"]), float(m["min_rank"]), float(m["max_rank"]), int(m["n_moved"]))
+        for k, m in observed
+    ]
+    return spark.createDataFrame(rows, schema)
