@@ -1,9 +1,11 @@
 """Linking similar shingle sets that share a bucket.
 
-Every set of a bucket is first compared with the bucket's smallest id. Linked
-sets form groups, and only sets of one bucket that are still in different
-groups are compared with each other. No link between groups is lost, while a
-large group of near copies costs about one comparison per member and bucket.
+Every set of a bucket is first compared with the bucket's smallest id, and
+linked sets form groups. While many pairs of one bucket are still in different
+groups, each bucket picks another leader, and the sets outside its group are
+compared with it. At last all remaining pairs across groups are compared. No
+link between groups is lost, while a large group of near copies costs a few
+comparisons per member and bucket.
 """
 
 from __future__ import annotations
@@ -20,6 +22,10 @@ from linkrank.llm.components import components
 from linkrank.llm.tables import stored
 
 
+#: Pairs across groups, per row of a bucket, that are compared without a further round of leaders.
+PAIRS_PER_ROW = 2
+
+
 def _similar(percent: int) -> Callable[[str, str], Column]:
     """Whether two sets, as sorted 64-bit hashes, have an intersection of `percent` percent of their union."""
 
@@ -48,6 +54,25 @@ def _size_allows(a: str, b: str, percent: int) -> Column:
     return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
 
+def _apart(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """(bucket, id, n, component) of the buckets whose sets are in more than one group."""
+    named = stored(
+        members.join(groups, F.col("id") == F.col("node"), "left")
+        .select("bucket", "id", "n", F.coalesce("component", "id").alias("component")),
+        "bucket-groups",
+    )
+    split = named.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return named.join(stored(split.filter("low < high").select("bucket"), "split-buckets"), "bucket", "left_semi")
+
+
+def _crossing_pairs(apart: DataFrame) -> tuple[int, int]:
+    """The number of rows, and of pairs of one bucket that are in different groups."""
+    sizes = apart.groupBy("bucket", "component").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    buckets = sizes.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("inner"))
+    rows, pairs = buckets.agg(F.sum("n"), F.sum((F.col("n") * F.col("n") - F.col("inner")) / 2)).first()
+    return int(rows or 0), int(pairs or 0)
+
+
 def linked_groups(members: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """(node, component) of every id that is linked with another one.
 
@@ -63,20 +88,28 @@ def linked_groups(members: DataFrame, sets_of: Callable[[DataFrame], DataFrame],
     sets = stored(sets_of(shared.select("id").distinct()), "shingles")
     pairs = shared.filter((F.col("a") != F.col("id")) & _size_allows("na", "n", percent)).select("a", F.col("id").alias("b"))
     links = stored(_confirmed(pairs.distinct(), sets, percent), "pairs")
-    groups = stored(components(links), "groups")
-    named = stored(
-        shared.join(groups, F.col("id") == F.col("node"), "left")
-        .select("bucket", "id", "n", "a", F.coalesce("component", "id").alias("component")),
-        "bucket-groups",
-    )
-    split = named.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    split = stored(split.filter("low < high").select("bucket"), "split-buckets")
-    apart = stored(named.join(split, "bucket", "left_semi"), "apart")
+    members, round_ = shared.select("bucket", "id", "n"), 0
+    while True:
+        groups = stored(components(links), "groups")
+        apart = stored(_apart(members, groups), "apart")
+        rows, crossing = _crossing_pairs(apart)
+        if crossing <= PAIRS_PER_ROW * rows:
+            break
+        round_ += 1
+        leader = F.min_by(F.struct("id", "n", "component"), F.xxhash64("id", F.lit(round_)))
+        leaders = stored(apart.groupBy("bucket").agg(leader.alias("leader")), "leaders")
+        pairs = apart.join(leaders, "bucket").filter("component != leader.component").filter(
+            _size_allows("n", "leader.n", percent)
+        )
+        pairs = pairs.select(F.col("leader.id").alias("a"), F.col("id").alias("b")).distinct()
+        found = stored(_confirmed(pairs, sets, percent), "pairs")
+        if found.isEmpty():
+            break
+        links = links.unionByName(found)
     other = apart.select("bucket", F.col("id").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb"))
     rest = (
-        apart.withColumnRenamed("a", "first").withColumnRenamed("id", "a").join(other, "bucket")
-        .filter("a < b AND component != cb AND a != first")
-        .filter(_size_allows("n", "nb", percent))
-        .select("a", "b").distinct()
+        apart.withColumnRenamed("id", "a").join(other, "bucket").filter("a < b AND component != cb")
+        .filter(_size_allows("n", "nb", percent)).select("a", "b").distinct()
     )
-    return components(links.unionByName(_confirmed(rest, sets, percent)))
+    found = stored(_confirmed(rest, sets, percent), "pairs")
+    return groups if found.isEmpty() else components(links.unionByName(found))
