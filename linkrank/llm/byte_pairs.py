@@ -2,8 +2,7 @@
 
 A text is cut into pieces, and a piece is folded from single bytes: each step
 merges the neighbouring parts whose union has the lowest rank. The rank table
-is one literal. It is an array of small maps, because a map is searched entry
-by entry.
+is one literal.
 
 Most pieces of a corpus are repeats of common ones. The pieces are therefore
 counted over all texts, the most frequent ones are folded once and become a
@@ -13,7 +12,6 @@ where they stand. The result does not depend on which pieces are in the table.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 from zlib import crc32
 
@@ -22,26 +20,30 @@ from pyspark.sql import functions as F
 
 from linkrank.llm.tokens import PIECE_PATTERN, parse_ranks, rank_file, read_ranks
 
-SLOTS = 1 << 14
+#: Entries of a literal table that share a slot, on average.
+SLOT_ENTRIES = 2
 #: Most pieces that are folded ahead of the texts; bounds the second literal.
 COMMON_PIECES = 1 << 17
 
 
-def _slot(key: Column) -> Column:
-    return F.pmod(F.crc32(key.cast("binary")), F.lit(SLOTS)).cast("int")
-
-
 class LiteralTable:
-    """A map from hex strings to values, as one constant in a query plan."""
+    """A map from hex strings to strings, as one constant in a query plan.
+
+    It is an array of short texts "key:value key:value", because such an array
+    is quick to send with every task, and a large map would be searched entry
+    by entry.
+    """
 
-    def __init__(self, entries: dict[str, object], value_type: str):
-        slots: list[dict] = [{} for _ in range(SLOTS)]
+    def __init__(self, entries: dict[str, object]):
+        slots: list[list[str]] = [[] for _ in range(len(entries) // SLOT_ENTRIES + 1)]
         for key, value in entries.items():
-            slots[crc32(key.encode()) % SLOTS][key] = value
-        self.column = F.from_json(F.lit(json.dumps(slots)), f"array<map<string,{value_type}>>")
+            slots[crc32(key.encode()) % len(slots)].append(f"{key}:{value}")
+        self.size = len(slots)
+        self.column = F.split(F.lit("\n".join(map(" ".join, slots))), "\n")
 
     def get(self, key: Column) -> Column:
-        return self.column[_slot(key)][key]
+        slot = F.pmod(F.crc32(key.cast("binary")), F.lit(self.size)).cast("int")
+        return F.str_to_map(F.get(self.column, slot), F.lit(" "), F.lit(":"))[key]
 
 
 def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -55,9 +57,10 @@ def fold_piece(piece: Column, ranks: LiteralTable) -> Column:
     The state holds the parts and the ranks of their neighbouring pairs, so a
     merge looks up two new pairs only. Steps after the last merge change nothing.
     """
+    rank = lambda part: ranks.get(part).cast("int")
     first = F.transform(F.sequence(F.lit(1), F.length(piece), F.lit(2)), lambda i: F.substring(piece, i, F.lit(2)))
     inner = F.filter(F.sequence(F.lit(1), F.length(piece), F.lit(2)), lambda i: i < F.length(piece) - 2)
-    pairs = F.transform(inner, lambda i: ranks.get(F.substring(piece, i, F.lit(4))))
+    pairs = F.transform(inner, lambda i: rank(F.substring(piece, i, F.lit(4))))
     state = lambda parts, pairs: F.struct(parts.alias("parts"), pairs.alias("pairs"), F.array_min(pairs).alias("best"))
 
     def merge(old: Column, _: Column) -> Column:
@@ -66,8 +69,8 @@ def fold_piece(piece: Column, ranks: LiteralTable) -> Column:
         def joined_at(at: Column) -> Column:
             def replaced(joined: Column) -> Column:
                 none = F.array().cast("array<int>")
-                left = F.when(at > 1, F.array(ranks.get(F.concat(F.get(parts, at - 2), joined)))).otherwise(none)
-                right = F.when(at < F.size(pairs), F.array(ranks.get(F.concat(joined, F.get(parts, at + 1))))).otherwise(none)
+                left = F.when(at > 1, F.array(rank(F.concat(F.get(parts, at - 2), joined)))).otherwise(none)
+                right = F.when(at < F.size(pairs), F.array(rank(F.concat(joined, F.get(parts, at + 1))))).otherwise(none)
                 rest = F.concat(F.slice(pairs, F.lit(1), F.greatest(at - 2, F.lit(0))), left, right, F.slice(pairs, at + 2, F.size(pairs)))
                 merged = F.concat(F.slice(parts, F.lit(1), at - 1), F.array(joined), F.slice(parts, at + 2, F.size(parts)))
                 return _bind(rest, lambda new: state(merged, new))
@@ -77,7 +80,7 @@ def fold_piece(piece: Column, ranks: LiteralTable) -> Column:
         return F.when(old["best"].isNull(), old).otherwise(_bind(F.array_position(pairs, old["best"]).cast("int"), joined_at))
 
     start = _bind(pairs, lambda known: state(first, known))
-    return F.aggregate(F.sequence(F.lit(1), F.greatest(F.lit(1), (F.length(piece) / 2).cast("int") - 1)), start, merge, lambda end: F.transform(end["parts"], ranks.get))
+    return F.aggregate(F.sequence(F.lit(1), F.greatest(F.lit(1), (F.length(piece) / 2).cast("int") - 1)), start, merge, lambda end: F.transform(end["parts"], rank))
 
 
 def _pieces(text: Column) -> Column:
@@ -88,17 +91,18 @@ def _pieces(text: Column) -> Column:
 
 def encode_texts(docs: DataFrame, ranks: dict[str, int], common: int = COMMON_PIECES) -> DataFrame:
     """(doc_id, ids) of every document; `ranks` maps tokens, as hex strings, to their ids."""
-    table = LiteralTable(ranks, "int")
+    table = LiteralTable(ranks)
     rows = docs.select("doc_id", _pieces(F.col("text").cast("string")).alias("pieces"))
     counts = rows.select(F.explode("pieces").alias("piece")).groupBy("piece").agg(F.count(F.lit(1)).alias("n"))
     frequent = counts.orderBy(F.desc("n"), "piece").limit(common).repartition("piece")
-    folded = frequent.select("piece", fold_piece(F.col("piece"), table).alias("ids")).collect()
-    known = LiteralTable({row["piece"]: row["ids"] for row in folded}, "array<int>")
-    rare = F.array_distinct(F.filter("pieces", lambda piece: known.get(piece).isNull()))
-    entries = F.transform(rare, lambda piece: F.struct(piece, fold_piece(piece, table)))
+    folded = frequent.select("piece", F.array_join(fold_piece(F.col("piece"), table), ",").alias("ids")).collect()
+    known = LiteralTable({row["piece"]: row["ids"] for row in folded})
+    rows = rows.withColumn("known", F.transform("pieces", known.get))
+    rare = F.array_distinct(F.filter("pieces", lambda piece, at: F.get("known", at).isNull()))
+    entries = F.transform(rare, lambda piece: F.struct(piece, F.array_join(fold_piece(piece, table), ",")))
     rows = rows.withColumn("rare", F.map_from_entries(entries))
-    ids = F.transform("pieces", lambda piece: F.coalesce(known.get(piece), F.col("rare")[piece]))
-    return rows.select("doc_id", F.flatten(ids).alias("ids"))
+    ids = F.array_join(F.transform("pieces", lambda piece, at: F.coalesce(F.get("known", at), F.col("rare")[piece])), ",")
+    return rows.select("doc_id", F.filter(F.split(ids, ","), lambda i: i != "").cast("array<int>").alias("ids"))
 
 
 def decode_ids(ids: Column, ranks: dict[str, int]) -> Column:
