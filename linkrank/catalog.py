@@ -21,7 +21,6 @@ from linkrank.plans.graphs import (
     dump_graph,
     graph_store as store_graph,
     read_graph_store,
-    spread_small_input,
 )
 from linkrank.sources.dump import read_dump, write_dump
 from linkrank.sources.edits import read_edits
@@ -50,7 +49,7 @@ def state_path(data_dir: str) -> str:
 
 
 def _dump(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_small_input(read_dump(spark, dump_path(data_dir)))
+    return read_dump(spark, dump_path(data_dir))
 
 
 def _graph(spark: SparkSession, data_dir: str, rule: str = "default"):
@@ -308,6 +307,13 @@ def rank_snapshots(spark: SparkSession, data_dir: str, rounds: int = 10, alpha:
     return jobs.rank_snapshots(spark, _dump(spark, data_dir), scratch_path(spark, "snapshots"), rounds, alpha)
 
 
+def snapshot_resume_round_trip(
+    spark: SparkSession, data_dir: str, a: int = 4, b: int = 6, alpha: float = 0.15
+) -> DataFrame:
+    base = scratch_path(spark, "round-trip")
+    return jobs.snapshot_resume_round_trip(spark, _dump(spark, data_dir), base, a, b, alpha)
+
+
 # Stored state
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.patterns import is_page_capture, strip_controls, title_capture
 from linkrank.sources.edits import EDIT_COLUMNS
+from linkrank.sources.storage import materialize
 
 
 def edits_dedup(edits: DataFrame) -> DataFrame:
@@ -48,13 +49,19 @@ def dump_apply_edits(dump: DataFrame, edits: DataFrame) -> DataFrame:
 
     Every line whose trimmed title is an edited title goes, repeats included;
     untitled and junk lines stay as often as stored.
+
+    The winning edits are stored first. Both sides of the join are then plain
+    scans, and adaptive execution can split a title that many lines share.
     """
-    winners = winning_edits(edits)
+    winners = materialize(winning_edits(edits))
     captured = dump.select("value", title_capture(F.col("value")).alias("_raw"))
     line_title = F.when(
         is_page_capture(F.col("value"), F.col("_raw")), strip_controls(F.col("_raw"))
     )
-    lines = captured.select("value", line_title.alias("_title"))
+    # No trimmed title begins with a control character, so untitled lines match
+    # nothing; their keys differ, which spreads them over all tasks.
+    spread = F.concat(F.lit("\u0001"), F.xxhash64("value").cast("string"))
+    lines = captured.select("value", F.coalesce(line_title, spread).alias("_title"))
     kept = lines.join(
         winners.select(F.col("title").alias("_title")), "_title", "left_anti"
     ).select("value")

@@ -114,7 +114,7 @@ def graph_summary(pages: DataFrame, edges: DataFrame) -> DataFrame:
 
 def duplicate_titles(dump: DataFrame) -> DataFrame:
     """(title, n_lines, n_distinct_lines) for trimmed titles found on two or more page lines."""
-    lines = page_titles(dump, keep_value=True)
+    lines = page_titles(dump, keep_value=True).select("title", F.sha2("value", 256).alias("value"))
     grouped = lines.groupBy("title").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_lines"),
         F.count_distinct("value").cast("bigint").alias("n_distinct_lines"),

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.functions.patterns import has_title, strip_controls, text_unclosed
+from linkrank.sources.storage import materialize
 
 QUARANTINE_SCHEMA = "value string, reason string"
 
@@ -57,7 +58,8 @@ def state_quarantine(state: DataFrame) -> DataFrame:
     entries = rows.filter(F.col("iteration") >= 1).select(
         "iteration", "title", F.explode("outlinks").alias("entry")
     )
-    missing_entries = (
+    # Stored, so that the join below can split a missing target that most pages link to.
+    missing_entries = materialize(
         entries.select("iteration", "entry").distinct().join(present, ["iteration", "entry"], "left_anti")
     )
     broken = (

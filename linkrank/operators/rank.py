@@ -57,7 +57,9 @@ def rank_inflow(shares: DataFrame) -> DataFrame:
 
 
 def rank_step(inflow: DataFrame, n: int, alpha: float) -> DataFrame:
-    """(title, rank) = alpha / N + (1 - alpha) * inflow."""
+    """(title, rank) = alpha / N + (1 - alpha) * inflow; no rows when N is 0."""
+    if n <= 0:
+        return inflow.select("title", F.lit(None).cast("double").alias("rank")).limit(0)
     return inflow.select("title", jump_rank(alpha, n, F.col("inflow")).alias("rank"))
 
 

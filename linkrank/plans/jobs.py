@@ -32,6 +32,7 @@ from linkrank.plans.pagerank import (
 from linkrank.sources.dump import read_dump
 from linkrank.sources.export import ranking_export_tsv, ranking_export_tuple
 from linkrank.plans.snapshots import RoundWriter
+from linkrank.plans.state import rank_resume, rank_resume_converged
 from linkrank.sources.state import read_snapshots, round_path, write_round
 from linkrank.sources.storage import refuse_existing
 
@@ -244,3 +245,35 @@ def ranking_edit_impact(
     return merged.withColumn(
         "position_change", (F.col("position_before") - F.col("position_after")).cast("bigint")
     )
+
+
+def snapshot_resume_round_trip(
+    spark: SparkSession, dump: DataFrame, base: str, a: int = 4, b: int = 6, alpha: float = DEFAULT_ALPHA
+) -> DataFrame:
+    """Rank a dump for `a` rounds, then `b` more from the stored rounds alone.
+
+    All rounds are stored under `base`. Returns (title, rank, iteration) of
+    round a + b, equal to one unbroken run however the rounds are split.
+    """
+    a, b = check_rounds(a), check_rounds(b)
+    rank_snapshots(spark, dump, base, a, alpha)
+    return rank_resume(spark, base, base, b, alpha)
+
+
+def finish_converging_run(
+    spark: SparkSession, state_path: str, output_path: str, alpha: float, sep: str = "\t"
+) -> DataFrame:
+    """Continue a broken-off converging run in its own folder and write its ranking.
+
+    A partly stored round is done again, and complete rounds stay as they are.
+    Returns (position, title, rank, rounds, converged) as an unbroken run would.
+    """
+    refuse_existing(spark, output_path)
+    last = rank_resume_converged(spark, state_path, state_path, alpha)
+    end = last.select("iteration", "converged").first()
+    ordered = ranking(last.select("title", "rank"))
+    ranking_export_tsv(ordered, output_path, sep)
+    rounds, converged = (end["iteration"], end["converged"]) if end else (0, False)
+    return ordered.select(
+        "position", "title", "rank", F.lit(rounds).cast("int").alias("rounds"), F.lit(converged).alias("converged")
+    )

@@ -42,10 +42,7 @@ from linkrank.functions.rankmath import (
     jump_rank,
     moved,
 )
-from linkrank.sources.storage import checkpoint_root
-
-# A source needs at least this many edges before it is split off as hot.
-MIN_HOT_DEGREE = 10_000
+from linkrank.sources.storage import materialize
 
 RANKS_SCHEMA = T.StructType(
     [T.StructField("title", T.StringType()), T.StructField("rank", T.DoubleType())]
@@ -70,12 +67,6 @@ class RankGraph:
     pages_ready: bool = False
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the session's shared checkpoint folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def _partitions(spark: SparkSession) -> int:
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
@@ -105,7 +96,7 @@ class RankEngine:
             .first()
         )
         total, top = int(stats["total"] or 0), int(stats["top"] or 0)
-        threshold = hot_degree if hot_degree is not None else max(total // partitions, MIN_HOT_DEGREE)
+        threshold = hot_degree if hot_degree is not None else total // partitions
         self.hot = None
         self.hot_titles = None
         cold = edges

@@ -27,7 +27,7 @@ from linkrank.plans.graphs import stored_graph
 from linkrank.plans.pagerank import RankEngine, RankGraph, materialize, pagerank_fixed, run_until_settled
 from linkrank.sources.export import ranking_export_tsv
 from linkrank.plans.snapshots import RoundWriter
-from linkrank.sources.state import read_state
+from linkrank.sources.state import complete_rounds, has_round_folders, read_round, read_state
 from linkrank.sources.storage import refuse_existing
 
 
@@ -38,36 +38,42 @@ def dedup_state(state: DataFrame) -> DataFrame:
 
 @dataclass
 class StoredRun:
-    """A loaded state table with its last round r and its N."""
+    """The last whole round of a stored run: its rows, its number and the run's N."""
 
     rows: DataFrame
     last_round: int
     n: int
 
-    def round_rows(self, k: int) -> DataFrame:
-        return self.rows.filter(F.col("iteration") == k).select("title", "outlinks", "rank")
-
-    def last_ranks(self) -> DataFrame:
-        """(title, outlinks, rank) of round r, an unset rank filled with 1/N."""
+    def last_ranks(self, *columns: str) -> DataFrame:
+        """(title, rank, *columns) of the last round, one row per title, an unset rank filled with 1/N."""
         fill = F.lit(1.0 / self.n) if self.n > 0 else F.lit(None).cast("double")
-        return self.round_rows(self.last_round).select(
-            "title", "outlinks", F.coalesce(F.col("rank"), fill).alias("rank")
-        )
+        rank = F.coalesce(F.col("rank"), fill).alias("rank")
+        return self.rows.select("title", "rank", *columns).dropDuplicates(["title"]).select("title", rank, *columns)
 
 
 def load_run(spark: SparkSession, path: str) -> StoredRun:
-    """Read stored state, drop copies, and find its last round and N (two scalar jobs)."""
-    rows = materialize(dedup_state(read_state(spark, path)))
-    summary = rows.agg(
-        F.max("iteration").alias("r"),
-        F.count_distinct(F.when(F.col("iteration") == 0, F.col("title"))).alias("n"),
-    ).first()
-    last = summary["r"] if summary["r"] is not None else -1
-    return StoredRun(rows, int(last), int(summary["n"] or 0))
+    """Find a stored run's last round and N.
+
+    With one folder per round, a folder that was not written to its end does
+    not count, and only rounds 0 and the last are read. A flat table is
+    searched by its iteration column.
+    """
+    if has_round_folders(spark, path):
+        rounds = complete_rounds(spark, path)
+        last = rounds[-1] if rounds else -1
+        rows = read_round(spark, path, last) if rounds else None
+        first = read_round(spark, path, 0) if 0 in rounds else None
+    else:
+        state = read_state(spark, path)
+        last = state.agg(F.max("iteration")).first()[0]
+        last = -1 if last is None else int(last)
+        rows, first = state.filter(F.col("iteration") == last), state.filter(F.col("iteration") == 0)
+    n = first.agg(F.count_distinct("title")).first()[0] if first is not None else 0
+    return StoredRun(rows, last, int(n))
 
 
 def _resume_graph(run: StoredRun) -> tuple[RankGraph, DataFrame, DataFrame]:
-    current = materialize(run.last_ranks())
+    current = materialize(run.last_ranks("outlinks"))
     graph = stored_graph(current.select("title", "outlinks"))
     graph.n = run.n
     return graph, current.select("title", "rank"), current.select("title", "outlinks")
@@ -146,7 +152,7 @@ def state_ranking(spark: SparkSession, state_path: str, output_path: str, sep: s
     if run.last_round < 0:
         spark.createDataFrame([], "value string").write.text(output_path)
         return spark.createDataFrame([], "position bigint, title string, rank double")
-    ordered = ranking(run.last_ranks().select("title", "rank"))
+    ordered = ranking(run.last_ranks())
     ranking_export_tsv(ordered, output_path, sep)
     return ordered
 

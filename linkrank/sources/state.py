@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linkrank.sources.storage import list_children, path_exists
+from linkrank.sources.storage import list_children, path_exists, set_aside
 
 STATE_SCHEMA = T.StructType(
     [
@@ -39,8 +39,14 @@ def round_path(base: str, iteration: int) -> str:
 
 
 def write_round(state: DataFrame, base: str, iteration: int) -> str:
-    """Write one round's (title, outlinks, rank) to its own folder; never overwrites."""
-    target = round_path(base, iteration)
+    """Write one round's (title, outlinks, rank) to its own folder.
+
+    A complete round is never overwritten. What a broken-off run left of a
+    round is set aside first.
+    """
+    spark, target = state.sparkSession, round_path(base, iteration)
+    if path_exists(spark, target) and not path_exists(spark, f"{target}/_SUCCESS"):
+        set_aside(spark, target)
     state.select(
         F.col("title").cast("string"),
         F.col("outlinks").cast("array<string>"),
@@ -54,6 +60,11 @@ def read_round(spark: SparkSession, base: str, iteration: int) -> DataFrame:
     return spark.read.schema(schema).parquet(round_path(base, iteration))
 
 
+def has_round_folders(spark: SparkSession, base: str) -> bool:
+    """Whether state is stored as one folder per round, complete or not."""
+    return any(_ROUND_FOLDER.match(name) for name in list_children(spark, base))
+
+
 def complete_rounds(spark: SparkSession, base: str) -> list[int]:
     """Round numbers whose folder was fully written (it holds a _SUCCESS marker)."""
     rounds = []

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -58,6 +58,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     )
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut lineage with a reliable checkpoint in the session's shared checkpoint folder."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def set_aside(spark: SparkSession, path: str) -> None:
+    """Rename a folder so that Spark's readers pass over it; its files stay."""
+    fs, hpath = _fs_and_path(spark, path)
+    aside = f"_{hpath.getName()}-{uuid.uuid4().hex}"
+    fs.rename(hpath, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hpath.getParent(), aside))
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, not yet existing path under the checkpoint folder."""
     return f"{checkpoint_root(spark).rstrip('/')}/linkrank-{label}-{uuid.uuid4().hex}"
