@@ -3,13 +3,14 @@
 Every set of a bucket is first compared with the bucket's smallest id, and
 linked sets form groups. While many pairs of one bucket are still in different
 groups, each bucket picks another leader, and the sets outside its group are
-compared with it. At last all remaining pairs across groups are compared. No
+compared with it, as long as that halves the open pairs. At last all remaining pairs across groups are compared. No
 link between groups is lost, while a large group of near copies costs a few
 comparisons per member and bucket.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -88,14 +89,14 @@ def linked_groups(members: DataFrame, sets_of: Callable[[DataFrame], DataFrame],
     sets = stored(sets_of(shared.select("id").distinct()), "shingles")
     pairs = shared.filter((F.col("a") != F.col("id")) & _size_allows("na", "n", percent)).select("a", F.col("id").alias("b"))
     links = stored(_confirmed(pairs.distinct(), sets, percent), "pairs")
-    members, round_ = shared.select("bucket", "id", "n"), 0
+    members, round_, before = shared.select("bucket", "id", "n"), 0, math.inf
     while True:
         groups = stored(components(links), "groups")
         apart = stored(_apart(members, groups), "apart")
         rows, crossing = _crossing_pairs(apart)
-        if crossing <= PAIRS_PER_ROW * rows:
+        if crossing <= PAIRS_PER_ROW * rows or crossing > before / 2:
             break
-        round_ += 1
+        round_, before = round_ + 1, crossing
         leader = F.min_by(F.struct("id", "n", "component"), F.xxhash64("id", F.lit(round_)))
         leaders = stored(apart.groupBy("bucket").agg(leader.alias("leader")), "leaders")
         pairs = apart.join(leaders, "bucket").filter("component != leader.component").filter(
