@@ -123,12 +123,11 @@ def out_degree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     g = _graph(spark, data_dir)
-    return graph_ops.vertices(g.pages, g.edges)
+    return graph_ops.vertices(g.parsed, g.links())
 
 
 def vertex_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    g = _graph(spark, data_dir)
-    return graph_ops.vertex_count(graph_ops.vertices(g.pages, g.edges))
+    return graph_ops.vertex_count(vertices(spark, data_dir))
 
 
 def in_degree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +161,7 @@ def duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vertex_count_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     g = _graph(spark, data_dir)
-    return graph_ops.vertex_count_approx(g.pages, g.edges)
+    return graph_ops.vertex_count_approx(g.parsed, g.links())
 
 
 def in_degree_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,14 +183,12 @@ def rank_init(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_contributions(spark: SparkSession, data_dir: str, k: int = 0, alpha: float = 0.15) -> DataFrame:
-    g = _graph(spark, data_dir)
-    return rank.rank_contributions(rank.edge_degrees(g.edges), _round_k(g, k, alpha))
+    return pagerank.round_shares(_graph(spark, data_dir).rank_graph(), k, alpha)[0]
 
 
 def keep_unlinked(spark: SparkSession, data_dir: str, k: int = 0, alpha: float = 0.15) -> DataFrame:
-    g = _graph(spark, data_dir)
-    shares = rank.rank_contributions(rank.edge_degrees(g.edges), _round_k(g, k, alpha))
-    return rank.keep_unlinked(shares, g.pages)
+    shares, pages, _ = pagerank.round_shares(_graph(spark, data_dir).rank_graph(), k, alpha)
+    return rank.keep_unlinked(shares, pages)
 
 
 def rank_inflow(spark: SparkSession, data_dir: str, k: int = 0, alpha: float = 0.15) -> DataFrame:
@@ -199,10 +196,7 @@ def rank_inflow(spark: SparkSession, data_dir: str, k: int = 0, alpha: float = 0
 
 
 def rank_step(spark: SparkSession, data_dir: str, k: int = 0, alpha: float = 0.15) -> DataFrame:
-    g = _graph(spark, data_dir)
-    pages = pagerank.materialize(g.pages)
-    n = pages.count()
-    shares = rank.rank_contributions(rank.edge_degrees(g.edges), _round_k(g, k, alpha))
+    shares, pages, n = pagerank.round_shares(_graph(spark, data_dir).rank_graph(), k, alpha)
     return rank.rank_step(rank.rank_inflow(rank.keep_unlinked(shares, pages)), n, alpha)
 
 

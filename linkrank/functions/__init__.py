@@ -1,49 +1 @@
 """Column-level building blocks: dump patterns, trimming and rank arithmetic."""
-
-from linkrank.functions.patterns import (
-    BODY_PATTERN,
-    LINK_PATTERN,
-    TITLE_PATTERN,
-    TRIM_CHARS,
-    body_capture,
-    has_title,
-    is_page_capture,
-    link_mentions,
-    raw_target,
-    strip_controls,
-    text_unclosed,
-    title_capture,
-)
-from linkrank.functions.rankmath import (
-    DEFAULT_ALPHA,
-    DEFAULT_MAX_ROUNDS,
-    DEFAULT_ROUNDS,
-    DEFAULT_TOLERANCE_PCT,
-    check_alpha,
-    check_rounds,
-    jump_rank,
-    moved,
-)
-
-__all__ = [
-    "BODY_PATTERN",
-    "LINK_PATTERN",
-    "TITLE_PATTERN",
-    "TRIM_CHARS",
-    "body_capture",
-    "has_title",
-    "is_page_capture",
-    "link_mentions",
-    "raw_target",
-    "strip_controls",
-    "text_unclosed",
-    "title_capture",
-    "DEFAULT_ALPHA",
-    "DEFAULT_MAX_ROUNDS",
-    "DEFAULT_ROUNDS",
-    "DEFAULT_TOLERANCE_PCT",
-    "check_alpha",
-    "check_rounds",
-    "jump_rank",
-    "moved",
-]

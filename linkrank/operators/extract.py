@@ -59,16 +59,16 @@ def parsed_pages(dump: DataFrame) -> DataFrame:
     )
 
 
-def link_mentions(pages: DataFrame) -> DataFrame:
+def link_mentions(pages: DataFrame, keep_linkless: bool = False) -> DataFrame:
     """(src, raw_title, pos, mention): one row per link occurrence, pos from 0 in text order.
 
     Accepts either page_bodies output (with `body`) or parsed_pages output
-    (with `mentions`).
+    (with `mentions`). With keep_linkless, a page without links gives one row
+    whose pos and mention are null.
     """
     mentions = F.col("mentions") if "mentions" in pages.columns else mention_array(F.col("body"))
-    return pages.select(
-        F.col("title").alias("src"), "raw_title", F.posexplode(mentions).alias("pos", "mention")
-    )
+    explode = F.posexplode_outer if keep_linkless else F.posexplode
+    return pages.select(F.col("title").alias("src"), "raw_title", explode(mentions).alias("pos", "mention"))
 
 
 def link_targets(mentions: DataFrame) -> DataFrame:

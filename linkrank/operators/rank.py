@@ -28,17 +28,11 @@ def rank_init(pages: DataFrame, n: int) -> DataFrame:
     return pages.select("title", F.lit(1.0 / n).alias("rank"))
 
 
-def edge_degrees(edges: DataFrame) -> DataFrame:
-    """(src, dst, deg): each edge row with its source's number of edge rows."""
-    degrees = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    return edges.select("src", "dst").join(degrees, "src")
-
-
 def rank_contributions(edges: DataFrame, ranks: DataFrame) -> DataFrame:
     """(src, dst, share): share = rank(src) / out_degree(src) for every edge of a ranked source.
 
-    `edges` carries (src, dst, deg) as `edge_degrees` builds it; sources
-    without a rank send nothing.
+    `edges` carries (src, dst, deg), where deg is the source's number of edge
+    rows; sources without a rank send nothing.
     """
     joined = edges.join(ranks.select("title", "rank"), F.col("src") == F.col("title"))
     return joined.select("src", "dst", (F.col("rank") / F.col("deg")).alias("share"))

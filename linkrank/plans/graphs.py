@@ -31,10 +31,13 @@ class DumpGraph:
     def adjacency(self) -> DataFrame:
         return adjacency(self.pages, self.edges)
 
+    def links(self) -> DataFrame:
+        """Every resolved link mention, repeats and self-links included."""
+        return link_targets(link_mentions(self.parsed))
+
     def with_rule(self, rule: str) -> "DumpGraph":
         """The same pages with the edges of another link rule."""
-        links = link_targets(link_mentions(self.parsed))
-        return DumpGraph(self.parsed, self.pages, edges_by_rule(links, rule))
+        return DumpGraph(self.parsed, self.pages, edges_by_rule(self.links(), rule))
 
 
 def dump_graph(dump: DataFrame, rule: str = "default") -> DumpGraph:

@@ -42,6 +42,7 @@ from linkrank.functions.rankmath import (
     jump_rank,
     moved,
 )
+from linkrank.operators.rank import rank_contributions
 from linkrank.sources.storage import materialize
 
 RANKS_SCHEMA = T.StructType(
@@ -143,6 +144,14 @@ class RankEngine:
         """Round 0: every page at 1/N in each rank column."""
         return self.pages.select("title", *[F.lit(1.0 / self.n).alias(c) for c in columns])
 
+    def contributions(self, ranks: DataFrame) -> DataFrame:
+        """(src, dst, share): what every edge of a source in `ranks` (title, rank) carries."""
+        shares = rank_contributions(self.cold, ranks.hint("shuffle_hash"))
+        if self.hot is None:
+            return shares
+        hot_ranks = ranks.join(F.broadcast(self.hot_titles), "title")
+        return shares.unionByName(rank_contributions(self.hot, F.broadcast(hot_ranks)))
+
     def step(self, ranks: DataFrame, alphas: Sequence[float], columns: Sequence[str]) -> DataFrame:
         """One round from `ranks` (title, *columns) to the next round's ranks."""
 
@@ -239,6 +248,18 @@ def pagerank_fixed(
     return ranks
 
 
+def round_shares(graph: RankGraph, k: int, alpha: float = DEFAULT_ALPHA) -> tuple[DataFrame, DataFrame, int]:
+    """The (src, dst, share) rows that follow round k, with the pages and N."""
+    alpha, k = check_alpha(alpha), check_rounds(k)
+    engine = RankEngine(graph)
+    if engine.n == 0:
+        shares = engine.spark.createDataFrame([], "src string, dst string, share double")
+    else:
+        shares = materialize(engine.contributions(engine.run(k, [alpha], ["rank"])))
+    engine.release()
+    return shares, engine.pages, engine.n
+
+
 def pagerank_alpha_sweep(
     graph: RankGraph,
     alphas: Sequence[float] = (0.15, 0.5, 0.85),

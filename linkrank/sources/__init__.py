@@ -1,56 +1,5 @@
 """Sources and sinks: dump lines, the edit feed, stored state and text rankings."""
 
-from linkrank.sources.dump import read_dump, write_dump
-from linkrank.sources.edits import (
-    EDIT_SCHEMA,
-    read_dump_stream,
-    read_edits,
-    read_edits_stream,
-)
-from linkrank.sources.export import (
-    parse_delimited,
-    parse_tuple,
-    ranking_export_tsv,
-    ranking_export_tuple,
-    read_lines,
-)
-from linkrank.sources.state import (
-    STATE_SCHEMA,
-    complete_rounds,
-    read_round,
-    read_snapshots,
-    read_state,
-    round_path,
-    write_round,
-)
-from linkrank.sources.storage import (
-    checkpoint_root,
-    path_exists,
-    refuse_existing,
-    scratch_path,
-)
+from linkrank.sources.dump import read_dump
 
-__all__ = [
-    "read_dump",
-    "write_dump",
-    "EDIT_SCHEMA",
-    "read_dump_stream",
-    "read_edits",
-    "read_edits_stream",
-    "parse_delimited",
-    "parse_tuple",
-    "ranking_export_tsv",
-    "ranking_export_tuple",
-    "read_lines",
-    "STATE_SCHEMA",
-    "complete_rounds",
-    "read_round",
-    "read_snapshots",
-    "read_state",
-    "round_path",
-    "write_round",
-    "checkpoint_root",
-    "path_exists",
-    "refuse_existing",
-    "scratch_path",
-]
+__all__ = ["read_dump"]

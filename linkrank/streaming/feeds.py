@@ -24,7 +24,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.operators.edges import link_edges
 from linkrank.operators.edits import winning_edits
 from linkrank.operators.extract import link_targets, link_mentions, parsed_pages
 from linkrank.sources.edits import EDIT_COLUMNS, EDIT_SCHEMA, read_dump_stream, read_edits_stream
@@ -33,7 +32,7 @@ from linkrank.streaming.upsert import batch_writer, compact, read_versions, run_
 _PAGE_VERSIONS = "title string, edit_id bigint, edited_at timestamp, value string"
 _GRAPH_VERSIONS = "title string, links array<struct<pos:int,dst:string>>"
 
-
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = (
     "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 )
@@ -46,18 +45,12 @@ def edits_stream_dedup(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     until_caught_up: bool = True,
-    state_store: str | None = None,
 ):
     """Append each new edit of the feed to `table` exactly once.
 
-    The ids seen so far live in the state store. state_store="rocksdb" sets
-    the session's provider to RocksDB (kept on local disk, not in executor
-    memory) before the query starts; by default the session's setting is used.
+    The ids seen so far live in a RocksDB state store, on the executors' disks
+    rather than in their memory; the session's own choice of store is put back.
     """
-    if state_store == "rocksdb":
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    elif state_store is not None:
-        raise ValueError(f"unknown state store {state_store!r}; use 'rocksdb' or None")
     stream = read_edits_stream(spark, feed_path, max_files_per_trigger)
     writer = (
         stream.select(*EDIT_COLUMNS)
@@ -66,7 +59,15 @@ def edits_stream_dedup(
         .outputMode("append")
         .option("path", table)
     )
-    return run_to_end(writer, checkpoint, until_caught_up)
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKSDB_PROVIDER)
+    try:
+        return run_to_end(writer, checkpoint, until_caught_up)
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, before)
 
 
 def read_edits_table(spark: SparkSession, table: str) -> DataFrame:
@@ -105,16 +106,16 @@ def compact_current_pages(spark: SparkSession, table: str) -> int | None:
 
 
 def _title_links(lines: DataFrame) -> DataFrame:
-    """(title, links): per title of a batch, its edges as sorted (pos, dst) structs."""
-    parsed = parsed_pages(lines)
-    edges = link_edges(link_targets(link_mentions(parsed)))
-    lists = edges.groupBy(F.col("src").alias("title")).agg(
-        F.sort_array(F.collect_list(F.struct("pos", "dst"))).alias("links")
-    )
-    titles = parsed.select("title").distinct()
-    return titles.join(lists, "title", "left").select(
-        "title", F.coalesce("links", F.array().cast("array<struct<pos:int,dst:string>>")).alias("links")
-    )
+    """(title, links): per title of a batch, its edges as sorted (pos, dst) structs.
+
+    Pages without links, and links to the page itself, go through as rows with
+    a null dst, so one parse of the batch gives both the titles and the edges.
+    """
+    links = link_targets(link_mentions(parsed_pages(lines), keep_linkless=True))
+    other = F.when(F.col("dst") != F.col("src"), F.col("dst"))
+    edges = links.groupBy(F.col("src").alias("title"), other.alias("dst")).agg(F.min("pos").alias("pos"))
+    edge = F.when(F.col("dst").isNotNull(), F.struct("pos", "dst"))
+    return edges.groupBy("title").agg(F.sort_array(F.collect_list(edge)).alias("links"))
 
 
 def dump_stream_graph(

@@ -14,6 +14,7 @@ from linkrank.plans.pagerank import (
     pagerank_converged,
     pagerank_fixed,
     rank_trace,
+    round_shares,
 )
 
 # Pages A->B,C; B->C,X; C->A; D->C; E without links. X has no page; N = 5.
@@ -194,3 +195,20 @@ def test_fused_rules_equal_separate_runs_also_when_hot(spark):
         for i, want in enumerate(alone):
             got = {r.title: r[f"r{i}"] for r in fused if r[f"r{i}"] is not None}
             _close(got, want, 1e-15)
+
+
+def test_shares_of_a_round_are_the_same_for_hot_and_cold_sources(spark):
+    shares, pages, n = round_shares(_graph(spark, MIXED), 0)
+    got = {(r.src, r.dst): r.share for r in shares.collect()}
+    _close(got, {("A", "B"): 0.1, ("A", "C"): 0.1, ("B", "C"): 0.1, ("B", "X"): 0.1, ("C", "A"): 0.2, ("D", "C"): 0.2})
+    assert n == 5 and {r.title for r in pages.collect()} == set("ABCDE")
+    for hot_degree in (1, 100):
+        engine = RankEngine(_graph(spark, MIXED), hot_degree)
+        assert (engine.hot is not None) == (hot_degree == 1)
+        _close({(r.src, r.dst): r.share for r in engine.contributions(engine.initial(["rank"])).collect()}, got)
+        engine.release()
+
+
+def test_a_dump_without_pages_has_no_shares(spark):
+    shares, pages, n = round_shares(_graph(spark, ["<siteinfo>"]), 2)
+    assert (shares.count(), pages.count(), n) == (0, 0, 0)

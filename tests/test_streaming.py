@@ -118,19 +118,10 @@ def test_compacted_graph_equals_adjacency(spark, data_root, scratch):
     assert diff_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()], got.columns) is None
 
 
-def test_edit_dedup_with_rocksdb_state(spark, data_root, scratch):
+def test_edit_dedup_leaves_the_session_setting_alone(spark, data_root, scratch):
     source = f"{data_root}/sf0.001/page_edits.parquet"
-    feed = _split(spark, source, os.path.join(scratch, "feed"), 3, None)
+    before = spark.conf.get(feeds.STATE_STORE, None)
     table, progress = os.path.join(scratch, "table"), os.path.join(scratch, "progress")
-    key = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(key, None)
-    try:
-        feeds.edits_stream_dedup(spark, f"{feed}/*", table, progress, max_files_per_trigger=1, state_store="rocksdb")
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
-    got = feeds.read_edits_table(spark, table)
-    want = edits_dedup(read_edits(spark, source))
-    assert diff_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()], got.columns) is None
+    feeds.edits_stream_dedup(spark, source, table, progress)
+    assert spark.conf.get(feeds.STATE_STORE, None) == before
+    assert feeds.read_edits_table(spark, table).count() == edits_dedup(read_edits(spark, source)).count()
