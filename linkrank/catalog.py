@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.operators import edges as edge_ops
 from linkrank.operators import edits as edit_ops
-from linkrank.operators import extract, graph as graph_ops, order, quarantine, rank
-from linkrank.plans import jobs, pagerank, state as state_jobs
+from linkrank.operators import categories, changes, extract, graph as graph_ops, order, quarantine, rank
+from linkrank.plans import distance, jobs, pagerank, state as state_jobs
 from linkrank.plans.graphs import (
     dump_graph,
     graph_store as store_graph,
@@ -266,6 +266,15 @@ def ranking_top_k(spark: SparkSession, data_dir: str, k: int = 100, rounds: int
     return order.ranking_top_k(pagerank_fixed(spark, data_dir, rounds, alpha), k)
 
 
+def category_ranking(spark: SparkSession, data_dir: str, rounds: int = 10, alpha: float = 0.15) -> DataFrame:
+    g = _graph(spark, data_dir)
+    return categories.category_ranking(g.edges, pagerank.pagerank_fixed(g.rank_graph(), rounds, alpha))
+
+
+def click_distance(spark: SparkSession, data_dir: str, start: str = "Project:Sandbox") -> DataFrame:
+    return distance.click_distance(_graph(spark, data_dir), start)
+
+
 def ranking_export_tsv(spark: SparkSession, data_dir: str, sep: str = "\t") -> DataFrame:
     folder = scratch_path(spark, "ranking-tsv")
     export_tsv(ranking(spark, data_dir), folder, sep)
@@ -352,6 +361,10 @@ def edits_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return edit_ops.edits_delivery_lag(read_edits(spark, edits_path(data_dir)))
 
 
+def link_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.link_changes(_dump(spark, data_dir), read_edits(spark, edits_path(data_dir)))
+
+
 def dump_apply_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = edit_ops.dump_apply_edits(_dump(spark, data_dir), read_edits(spark, edits_path(data_dir)))
     folder = scratch_path(spark, "merged-dump")
