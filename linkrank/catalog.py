@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.operators import edges as edge_ops
 from linkrank.operators import edits as edit_ops
-from linkrank.operators import categories, changes, extract, graph as graph_ops, order, quarantine, rank
+from linkrank.operators import categories, changes, extract, graph as graph_ops, order, quarantine, rank, repairs
 from linkrank.plans import distance, jobs, pagerank, state as state_jobs
 from linkrank.plans.graphs import (
     dump_graph,
@@ -140,6 +140,11 @@ def ghost_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph_ops.ghost_titles(graph_ops.in_degree(g.pages, g.edges))
 
 
+def link_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    g = _graph(spark, data_dir)
+    return repairs.link_repairs(graph_ops.in_degree(g.pages, g.edges))
+
+
 def dangling_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     g = _graph(spark, data_dir)
     return graph_ops.dangling_pages(graph_ops.out_degree(g.pages, g.edges))

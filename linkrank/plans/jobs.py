@@ -32,7 +32,7 @@ from linkrank.plans.pagerank import (
 from linkrank.sources.dump import read_dump
 from linkrank.sources.export import ranking_export_tsv, ranking_export_tuple
 from linkrank.plans.snapshots import RoundWriter
-from linkrank.plans.state import rank_resume, rank_resume_converged
+from linkrank.plans.state import has_settled, load_run, rank_resume, rank_resume_converged
 from linkrank.sources.state import read_snapshots, round_path, write_round
 from linkrank.sources.storage import refuse_existing
 
@@ -266,10 +266,16 @@ def finish_converging_run(
     """Continue a broken-off converging run in its own folder and write its ranking.
 
     A partly stored round is done again, and complete rounds stay as they are.
-    Returns (position, title, rank, rounds, converged) as an unbroken run would.
+    A run that had already settled gets no further round. Returns (position,
+    title, rank, rounds, converged) as an unbroken run would.
     """
     refuse_existing(spark, output_path)
-    last = rank_resume_converged(spark, state_path, state_path, alpha)
+    if has_settled(spark, state_path):
+        run = load_run(spark, state_path)
+        done = [F.lit(run.last_round).alias("iteration"), F.lit(True).alias("converged")]
+        last = run.last_ranks().select("title", "rank", *done)
+    else:
+        last = rank_resume_converged(spark, state_path, state_path, alpha)
     end = last.select("iteration", "converged").first()
     ordered = ranking(last.select("title", "rank"))
     ranking_export_tsv(ordered, output_path, sep)

@@ -79,6 +79,17 @@ def _resume_graph(run: StoredRun) -> tuple[RankGraph, DataFrame, DataFrame]:
     return graph, current.select("title", "rank"), current.select("title", "outlinks")
 
 
+def has_settled(spark: SparkSession, path: str, tolerance_pct: float = DEFAULT_TOLERANCE_PCT) -> bool:
+    """Whether no vertex moved in the last complete round under `path`, against the round before it."""
+    run = load_run(spark, path)
+    if run.last_round < 1:
+        return False
+    before = StoredRun(read_round(spark, path, run.last_round - 1), run.last_round - 1, run.n)
+    old = before.last_ranks().withColumnRenamed("rank", "_old")
+    pairs = run.last_ranks().join(old, "title")
+    return pairs.filter(moved(F.col("_old"), F.col("rank"), tolerance_pct)).isEmpty()
+
+
 def rank_resume(
     spark: SparkSession,
     state_path: str,

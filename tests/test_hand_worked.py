@@ -10,6 +10,7 @@ from linkrank.operators.categories import category_ranking
 from linkrank.operators.changes import link_changes
 from linkrank.operators.edits import dump_apply_edits
 from linkrank.operators.graph import duplicate_titles, graph_summary
+from linkrank.operators.repairs import link_repairs
 from linkrank.plans.distance import click_distance
 from linkrank.plans.graphs import dump_graph
 from linkrank.sources.edits import EDIT_SCHEMA
@@ -97,3 +98,16 @@ def test_graph_summary_and_repeated_titles(spark):
         "n_orphan_pages": 2, "max_out_degree": 3, "max_in_degree": 2,
     }
     assert _rows(duplicate_titles(dump)) == [("A", 2, 2), ("E", 2, 1)]
+
+
+def test_links_are_matched_with_the_page_they_mean(spark):
+    rows = [
+        ("B", True, 0), ("b", True, 0), ("\u00c9t\u00e9", True, 0), ("\u00dfx", True, 0), ("#", True, 0), ("Ab", True, 0),
+        ("B#History", False, 3), ("\u00a0B", False, 1), ("e\u0301te\u0301 ", False, 2), ("\u00dfx#a#b", False, 1),
+        ("#top", False, 9), ("AB", False, 1), ("SSx", False, 1),
+    ]
+    got = _rows(link_repairs(spark.createDataFrame(rows, "title string, is_page boolean, in_degree long")))
+    assert got == sorted([
+        ("B#History", "B", 3), ("B#History", "b", 3), ("\u00a0B", "B", 1), ("\u00a0B", "b", 1),
+        ("e\u0301te\u0301 ", "\u00c9t\u00e9", 2), ("\u00dfx#a#b", "\u00dfx", 1),
+    ])
