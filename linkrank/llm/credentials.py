@@ -22,13 +22,18 @@ from linkrank.llm.automaton import Automaton, compile_patterns
 
 @dataclass(frozen=True)
 class Rule:
-    """A kind of secret. A match whose `group` is shorter than `least` characters is passed over."""
+    """A kind of secret. A match whose `group` is shorter than `least` characters is passed over.
+
+    `pattern` is what the automaton looks for. `rest` must follow it and belongs
+    to the secret; it may use the full syntax of regular expressions.
+    """
 
     kind: str
     pattern: str
     any_case: bool = False
     group: int = 0
     least: int = 0
+    rest: str = ""
 
 
 BASE_RULES = (
@@ -40,13 +45,30 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
 )
-RULES = (*BASE_RULES, Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"))
+#: What may stand between the lines of a key: white space, also escaped, quotes and comment marks.
+_BETWEEN = r"""(?:\s|\\[nrt]|["'>#*|+,])*+"""
+#: The header lines of a key, then all up to its END line or, without one, as far as its base64 text goes.
+_KEY_BODY = (
+    rf"(?:{_BETWEEN}[A-Z][A-Za-z-]*+:\x20[^\r\n\\]*+)*+"
+    r"(?:[^-]*+-----END [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+    rf"|(?:(?:{_BETWEEN}[A-Za-z0-9+/=]{{20,}}+)++(?:\r?\n[A-Za-z0-9+/]++=*+(?=\s*?(?:\n|\Z)))?)?)"
+)
+RULES = (
+    *BASE_RULES,
+    Rule("private_key", r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY( BLOCK)?-----", rest=_KEY_BODY),
+    Rule("github", r"(gh[pousr]_|github_pat_)", rest=r"[A-Za-z0-9_]{36,}"),
+    Rule("gitlab", r"glpat-", rest=r"[A-Za-z0-9_-]{20,}"),
+    Rule("slack", r"xox[abeoprs]-", rest=r"[A-Za-z0-9-]{10,}"),
+    Rule("google", r"AIza", rest=r"[A-Za-z0-9_-]{35}"),
+    Rule("stripe", r"[rs]k_live_", rest=r"[A-Za-z0-9]{16,}"),
+    Rule("jwt", r"eyJ", rest=r"[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]*"),
+)
 
 
 @lru_cache(maxsize=4)
 def _compiled(rules: tuple[Rule, ...]) -> tuple[Automaton, list[re.Pattern]]:
     automaton = compile_patterns([(rule.pattern, rule.any_case) for rule in rules])
-    return automaton, [re.compile(r.pattern.encode(), re.I if r.any_case else 0) for r in rules]
+    return automaton, [re.compile((r.pattern + r.rest).encode(), re.I if r.any_case else 0) for r in rules]
 
 
 def find_spans(text: str | None, rules: tuple[Rule, ...] = RULES) -> list[tuple[str, int, int]]:
@@ -62,6 +84,8 @@ def find_spans(text: str | None, rules: tuple[Rule, ...] = RULES) -> list[tuple[
         for k in kinds:
             if start >= after[k]:
                 match = patterns[k].match(data, start)
+                if not match:
+                    continue
                 after[k] = match.end()
                 if match.end(rules[k].group) - match.start(rules[k].group) >= rules[k].least:
                     found.append((rules[k].kind, start, match.end()))
