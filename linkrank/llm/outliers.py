@@ -5,7 +5,8 @@ five transformed rates. For each language and source a minimum-covariance-
 determinant estimate describes the ordinary documents: starting from medians
 and spreads, concentration steps refit the mean and covariance to the three
 quarters of the documents nearest to the last fit. A document is rejected when
-its Mahalanobis distance from that estimate is too large.
+its Mahalanobis distance from that estimate is too large. Where a source is too
+small for an estimate, that of the language or of all documents takes its place.
 
 All documents take part in every fit. Only sums per group are moved, so a
 source that holds most of the corpus costs no more than any other.
@@ -32,7 +33,7 @@ LEAST_SPREAD = [0.5, 0.1, 0.04, 0.2, 0.08]
 FEATURES = len(LEAST_SPREAD)
 CORE_SHARE = 0.75
 CONCENTRATION_STEPS = 3
-#: Groups with fewer documents get no estimate and lose none.
+#: Groups with fewer documents get no estimate of their own.
 LEAST_GROUP = 50
 #: Squared distance that one in a million ordinary documents exceeds (chi-squared, 5 degrees of freedom).
 CUTOFF = 35.9
@@ -82,6 +83,14 @@ def _vector() -> Column:
     )
 
 
+def _peers() -> list[Column]:
+    """The groups a document belongs to, from the narrowest to all documents."""
+    none = F.lit(None).cast("string")
+    lang, source = F.col("lang").cast("string"), F.col("source").cast("string")
+    groups = [(lang, source), (lang, none), (none, none)]
+    return [F.struct(F.lit(i).alias("level"), a.alias("lang"), b.alias("source")) for i, (a, b) in enumerate(groups)]
+
+
 def _distance(vector: Column, mean: Column, precision: Column) -> Column:
     """Squared Mahalanobis distance; `precision` is the inverse covariance, row by row."""
     off = [vector[i] - mean[i] for i in range(FEATURES)]
@@ -102,41 +111,33 @@ def _precision(n: pd.Series, sums: pd.Series, products: pd.Series) -> pd.Series:
 
 
 def _first_fit(rows: DataFrame) -> DataFrame:
-    """(lang, source, mean, precision) from medians and half the middle ranges."""
+    """(peers, mean, precision) from medians and half the middle ranges."""
     parts = [F.percentile_approx(F.col("vector")[i], [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i in range(FEATURES)]
-    fits = rows.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"), *parts).filter(F.col("n") >= LEAST_GROUP)
+    fits = rows.groupBy("peers").agg(F.count(F.lit(1)).alias("n"), *parts).filter(F.col("n") >= LEAST_GROUP)
     spread = [F.greatest((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.35, F.lit(LEAST_SPREAD[i])) for i in range(FEATURES)]
     inverse = [F.lit(0.0) if i != j else 1 / (spread[i] * spread[i]) for i in range(FEATURES) for j in range(FEATURES)]
-    return fits.select("lang", "source", F.array(*(F.col(f"q{i}")[1] for i in range(FEATURES))).alias("mean"), F.array(*inverse).alias("precision"))
+    return fits.select("peers", F.array(*(F.col(f"q{i}")[1] for i in range(FEATURES))).alias("mean"), F.array(*inverse).alias("precision"))
 
 
 def _with_distance(rows: DataFrame, fits: DataFrame) -> DataFrame:
-    named = fits.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), "mean", "precision")
-    same = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
-    joined = rows.join(named, same, "left")
-    return joined.withColumn("distance", _distance(F.col("vector"), F.col("mean"), F.col("precision"))).drop(
-        "_lang", "_source", "mean", "precision"
-    )
+    joined = rows.join(fits.select("peers", "mean", "precision"), "peers", "left")
+    return joined.withColumn("distance", _distance(F.col("vector"), F.col("mean"), F.col("precision"))).drop("mean", "precision")
 
 
 def _concentrated(rows: DataFrame, fits: DataFrame) -> DataFrame:
     """One concentration step: refit to the documents nearest to the last fit."""
     near = _with_distance(rows, fits).filter(F.col("distance").isNotNull())
-    limits = near.groupBy("lang", "source").agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("limit"))
-    fits = stored(fits.alias("f").join(
-        limits.alias("l"), F.expr("f.lang <=> l.lang AND f.source <=> l.source")
-    ).select("f.*", "l.limit"), "core")
-    named = fits.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), "mean", "precision", "limit")
-    same = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
-    core = rows.join(named, same).filter(_distance(F.col("vector"), F.col("mean"), F.col("precision")) <= F.col("limit"))
+    limits = near.groupBy("peers").agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("limit"))
+    fits = stored(fits.join(limits, "peers"), "core")
+    core = rows.join(fits, "peers").filter(_distance(F.col("vector"), F.col("mean"), F.col("precision")) <= F.col("limit"))
     x = F.col("vector")
-    sums = core.groupBy("lang", "source").agg(
+    sums = core.groupBy("peers").agg(
         F.count(F.lit(1)).alias("n"),
         F.array(*(F.sum(x[i]) for i in range(FEATURES))).alias("sums"),
         F.array(*(F.sum(x[i] * x[j]) for i in range(FEATURES) for j in range(FEATURES))).alias("products"),
     )
     return stored(sums.select(
-        "lang", "source", F.transform("sums", lambda s: s / F.col("n")).alias("mean"),
+        "peers", F.transform("sums", lambda s: s / F.col("n")).alias("mean"),
         _precision("n", "sums", "products").alias("precision"),
     ), "fit")
 
@@ -147,7 +148,9 @@ def judged_documents(docs: DataFrame) -> DataFrame:
     base_failed: fewer than 10 words, or more than a fifth of the words lie in
     repeated five-word windows. Other documents are kept unless their squared
     distance from the estimate of their language and source exceeds CUTOFF.
-    distance is null in groups under LEAST_GROUP documents, which lose none.
+    Where fewer than LEAST_GROUP such documents share both, the estimate of the
+    language is used, and then that of all documents. distance is null only if
+    these are fewer too, and then none is rejected for it.
 
     A null text has no words and fails. Null languages and sources form groups
     of their own. Repeated rows count as documents of their own, other columns
@@ -160,11 +163,14 @@ def judged_documents(docs: DataFrame) -> DataFrame:
     )
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     rows = rows.withColumn("base_failed", failed)
-    fitted = rows.filter(~F.col("base_failed"))
+    fitted = stored(rows.filter(~F.col("base_failed")).select(F.explode(F.array(*_peers())).alias("peers"), "vector"), "peers")
     fits = stored(_first_fit(fitted), "fit")
     for _ in range(CONCENTRATION_STEPS):
         fits = _concentrated(fitted, fits)
+    for i, peers in enumerate(_peers()):
+        rows = _with_distance(rows.withColumn("peers", peers), fits).withColumnRenamed("distance", f"distance{i}")
+    rows = rows.withColumn("distance", F.coalesce("distance0", "distance1", "distance2"))
     ordinary = F.coalesce(F.col("distance") <= CUTOFF, F.lit(True))
-    return _with_distance(rows, fits).select(
+    return rows.select(
         "doc_id", *COUNTS, "base_failed", (~F.col("base_failed") & ordinary).alias("kept"), "distance"
     )
