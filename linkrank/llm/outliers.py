@@ -28,8 +28,10 @@ SYMBOLS = b"#*$%&|<>"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 #: Smallest spread of each entry of the vector that counts as ordinary, so that
-#: a group of near-identical documents does not reject slight differences.
-LEAST_SPREAD = [0.5, 0.1, 0.04, 0.2, 0.08]
+#: a group of near-identical documents does not reject slight differences. Six
+#: times a spread is out of bounds: 36 percent repeated lines or 15 percent
+#: repeated words, where the peers have none.
+LEAST_SPREAD = [0.5, 0.1, 0.04, 0.1, 0.025]
 FEATURES = len(LEAST_SPREAD)
 CORE_SHARE = 0.75
 CONCENTRATION_STEPS = 3
