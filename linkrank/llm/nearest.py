@@ -85,19 +85,19 @@ def nearest_vectors(vectors: DataFrame, every: int = 20, nearest: int = NEAREST)
 
     The pivots are at most 256 distinct vectors of the table, chosen by a hash;
     every usable vector is indexed. Vectors that are null, zero or hold a null
-    or non-finite entry take no part, nor do those of another length than the
-    pivots. Rows that repeat a vec_id count once. Other columns are ignored,
+    or non-finite entry take no part, nor do those of another length than most
+    vectors have. Rows that repeat a vec_id count once. Other columns are ignored,
     and an empty table gives no rows.
     """
     usable = stored(usable_vectors(vectors).dropDuplicates(["vec_id"]), "vectors")
+    lengths = usable.groupBy(F.size("embedding").alias("width")).count().orderBy(F.desc("count"), "width").first()
+    width = lengths["width"] if lengths else 0
+    usable = usable.filter(F.size("embedding") == width)
     sample = usable.groupBy(F.xxhash64("embedding").alias("h")).agg(F.min("embedding").alias("embedding")).orderBy("h")
     picked = [row["embedding"] for row in sample.limit(PIVOTS).collect()]
-    picked = [p for p in picked if len(p) == len(picked[0])]
     pivots = np.array(picked, float)
     if len(picked):
         pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
-    width = len(picked[0]) if picked else 0
-    usable = usable.filter(F.size("embedding") == width)
     count = usable.count()
     blocks, query_blocks = -(-count // BLOCK_VECTORS) or 1, -(-count // (every * BLOCK_QUERIES)) or 1
     number = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n))
