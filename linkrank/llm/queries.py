@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.llm.byte_pairs import byte_pair_round_trip
+from linkrank.llm.collocations import collocations
 from linkrank.llm.credentials import secret_spans, span_digest
+from linkrank.llm.fill_in_middle import fill_in_middle_digest
 from linkrank.llm.licenses import license_notices
+from linkrank.llm.merge_counts import token_counts
 from linkrank.llm.near_duplicates import near_duplicates
 from linkrank.llm.nearest import nearest_vectors
 from linkrank.llm.outliers import judged_documents
@@ -68,3 +71,18 @@ def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pack all documents into sequences of at most 2048 tokens."""
     return packed_sequences(_documents(spark, sf_dir))
+
+
+def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Count the tokens of every document and mark those over 1024."""
+    return token_counts(_documents(spark, sf_dir))
+
+
+def document_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """List the 2000 strongest phrases of every language."""
+    return collocations(_documents(spark, sf_dir))
+
+
+def document_fill_in_middle(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rearrange every document for fill-in-the-middle training, put it back, and give digests of both."""
+    return fill_in_middle_digest(_documents(spark, sf_dir))
