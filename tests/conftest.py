@@ -41,11 +41,3 @@ def spark():
 def scratch():
     """A fresh folder for one test's outputs."""
     return tempfile.mkdtemp(prefix="run-")
-
-
-def dump_of(spark, lines):
-    return spark.createDataFrame([(line,) for line in lines], "value string")
-
-
-def page(title, body):
-    return f"<page><title>{title}</title><text>{body}</text></page>"

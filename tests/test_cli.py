@@ -2,7 +2,7 @@
 
 import os
 
-from conftest import dump_of, page
+from wiki_lines import dump_of, page
 
 from linkrank.cli import main
 from linkrank.sources.state import read_snapshots

@@ -1,7 +1,7 @@
 """Link and page extraction on hand-made lines with known answers."""
 
 import pytest
-from conftest import dump_of, page
+from wiki_lines import dump_of, page
 
 from linkrank.operators.edges import edges_by_rule
 from linkrank.operators.extract import dump_links, link_mentions, page_bodies, page_titles

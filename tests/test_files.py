@@ -4,7 +4,7 @@ import math
 import os
 
 import pytest
-from conftest import dump_of, page
+from wiki_lines import dump_of, page
 
 from linkrank.operators.order import ranking, ranking_top_k
 from linkrank.plans import jobs

@@ -3,7 +3,7 @@
 import datetime as dt
 from collections import defaultdict
 
-from conftest import dump_of, page
+from wiki_lines import dump_of, page
 
 from linkrank import catalog
 from linkrank.operators.categories import category_ranking

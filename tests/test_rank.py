@@ -3,7 +3,7 @@
 import math
 
 import pytest
-from conftest import dump_of, page
+from wiki_lines import dump_of, page
 from pyspark.sql import functions as F
 
 from linkrank.plans.graphs import dump_graph

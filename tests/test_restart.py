@@ -3,7 +3,7 @@
 import os
 
 import pytest
-from conftest import dump_of, page
+from wiki_lines import dump_of, page
 
 from linkrank.operators.edits import dump_apply_edits
 from linkrank.plans.jobs import dump_to_ranking_converged, finish_converging_run, rank_snapshots, snapshot_resume_round_trip
