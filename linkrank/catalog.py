@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.operators import edges as edge_ops
 from linkrank.operators import edits as edit_ops
-from linkrank.operators import categories, changes, extract, graph as graph_ops, order, quarantine, rank, repairs
-from linkrank.plans import distance, jobs, pagerank, state as state_jobs
+from linkrank.operators import categories, changes, extract, graph as graph_ops, history, order, quarantine, rank, repairs
+from linkrank.plans import distance, jobs, neighbourhoods, pagerank, state as state_jobs, updates
 from linkrank.plans.graphs import (
     dump_graph,
     graph_store as store_graph,
     read_graph_store,
 )
+from linkrank.plans.strong_components import strong_components as find_components
 from linkrank.sources.dump import read_dump, write_dump
 from linkrank.sources.edits import read_edits
 from linkrank.sources.export import (
@@ -280,6 +281,18 @@ def click_distance(spark: SparkSession, data_dir: str, start: str = "Project:San
     return distance.click_distance(_graph(spark, data_dir), start)
 
 
+def strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return find_components(_graph(spark, data_dir))
+
+
+def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return neighbourhoods.core_numbers(_graph(spark, data_dir))
+
+
+def link_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    return neighbourhoods.link_clustering(_graph(spark, data_dir))
+
+
 def ranking_export_tsv(spark: SparkSession, data_dir: str, sep: str = "\t") -> DataFrame:
     folder = scratch_path(spark, "ranking-tsv")
     export_tsv(ranking(spark, data_dir), folder, sep)
@@ -370,6 +383,11 @@ def link_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.link_changes(_dump(spark, data_dir), read_edits(spark, edits_path(data_dir)))
 
 
+def link_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    edits = read_edits(spark, edits_path(data_dir))
+    return history.store_link_history(_dump(spark, data_dir), edits, scratch_path(spark, "link-history"))
+
+
 def dump_apply_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = edit_ops.dump_apply_edits(_dump(spark, data_dir), read_edits(spark, edits_path(data_dir)))
     folder = scratch_path(spark, "merged-dump")
@@ -386,6 +404,11 @@ def ranking_edit_impact(spark: SparkSession, data_dir: str, rounds: int = 10, al
     return jobs.ranking_edit_impact(_dump(spark, data_dir), read_edits(spark, edits_path(data_dir)), rounds, alpha)
 
 
+def ranking_update(spark: SparkSession, data_dir: str, alpha: float = 0.15) -> DataFrame:
+    edits = read_edits(spark, edits_path(data_dir))
+    return updates.ranking_update(_dump(spark, data_dir), edits, scratch_path(spark, "ranking-update"), alpha)
+
+
 def edits_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     table = scratch_path(spark, "edits-table")
     feeds.edits_stream_dedup(spark, edits_path(data_dir), table, scratch_path(spark, "edits-progress"))

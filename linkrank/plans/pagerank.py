@@ -144,6 +144,18 @@ class RankEngine:
         """Round 0: every page at 1/N in each rank column."""
         return self.pages.select("title", *[F.lit(1.0 / self.n).alias(c) for c in columns])
 
+    def along(self, values: DataFrame) -> DataFrame:
+        """(src, dst, ...): the links of every source in `values` (title, ...), with its other columns.
+
+        Only `values` moves to meet the links.
+        """
+        columns = ["src", "dst", *[c for c in values.columns if c != "title"]]
+        found = self.cold.join(values.hint("shuffle_hash"), F.col("src") == F.col("title")).select(*columns)
+        if self.hot is None:
+            return found
+        hot = values.join(F.broadcast(self.hot_titles), "title")
+        return found.unionByName(self.hot.join(F.broadcast(hot), F.col("src") == F.col("title")).select(*columns))
+
     def contributions(self, ranks: DataFrame) -> DataFrame:
         """(src, dst, share): what every edge of a source in `ranks` (title, rank) carries."""
         shares = rank_contributions(self.cold, ranks.hint("shuffle_hash"))
