@@ -6,8 +6,8 @@ is one literal.
 
 Most pieces of a corpus are repeats of common ones. The pieces are therefore
 counted over all texts, the most frequent ones are folded once and become a
-second literal, and only the remaining pieces of a text, each once, are folded
-where they stand. The result does not depend on which pieces are in the table.
+second literal, and only the remaining pieces of a text are folded where they
+stand. The result does not depend on which pieces are in the table.
 """
 
 from __future__ import annotations
@@ -97,11 +97,8 @@ def encode_texts(docs: DataFrame, ranks: dict[str, int], common: int = COMMON_PI
     frequent = counts.orderBy(F.desc("n"), "piece").limit(common).repartition("piece")
     folded = frequent.select("piece", F.array_join(fold_piece(F.col("piece"), table), ",").alias("ids")).collect()
     known = LiteralTable({row["piece"]: row["ids"] for row in folded})
-    rows = rows.withColumn("known", F.transform("pieces", known.get))
-    rare = F.array_distinct(F.filter("pieces", lambda piece, at: F.get("known", at).isNull()))
-    entries = F.transform(rare, lambda piece: F.struct(piece, F.array_join(fold_piece(piece, table), ",")))
-    rows = rows.withColumn("rare", F.map_from_entries(entries))
-    ids = F.array_join(F.transform("pieces", lambda piece, at: F.coalesce(F.get("known", at), F.col("rare")[piece])), ",")
+    folded_here = lambda piece: F.array_join(fold_piece(piece, table), ",")
+    ids = F.array_join(F.transform("pieces", lambda piece: F.coalesce(known.get(piece), folded_here(piece))), ",")
     return rows.select("doc_id", F.filter(F.split(ids, ","), lambda i: i != "").cast("array<int>").alias("ids"))
 
 

@@ -33,6 +33,8 @@ _BITMAP_BITS = 1 << 15
 #: Different phrases that a task counts before it passes them on.
 HELD_PHRASES = 400_000
 _HASH_SEED = 42
+#: Parts in which the phrases of a language are ranked before the best of all parts meet in one task.
+RANKED_PARTS = 64
 
 
 class BitTable:
@@ -160,6 +162,8 @@ def collocations(docs: DataFrame, least: int = 10, longest: int = 3, top: int =
     found, totals = frequent_phrases(texts, least, longest)
     scored = scored_phrases(found).join(largest_extensions(found).hint("merge"), ["lang", "phrase"], "left")
     whole = scored.filter(F.col("extended").isNull() | (100 * F.col("extended") < share * F.col("a")))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase"))
-    best = whole.withColumn("rank", place.cast("long")).filter(F.col("rank") <= top)
+    best = whole.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(RANKED_PARTS)))
+    for groups in (["lang", "part"], ["lang"]):  # the best of a language are among the best of its parts
+        place = F.row_number().over(Window.partitionBy(*groups).orderBy(F.desc("score"), F.desc("a"), "phrase"))
+        best = best.withColumn("rank", place.cast("long")).filter(F.col("rank") <= top)
     return best.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", F.col("total").alias("n"), "score")
