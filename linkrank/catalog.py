@@ -17,10 +17,12 @@ from linkrank.operators import edges as edge_ops
 from linkrank.operators import edits as edit_ops
 from linkrank.operators import categories, changes, extract, graph as graph_ops, history, order, quarantine, rank, repairs
 from linkrank.plans import distance, jobs, neighbourhoods, pagerank, state as state_jobs, updates
+from linkrank.plans.closeness import closeness as estimate_closeness
 from linkrank.plans.graphs import (
     dump_graph,
     graph_store as store_graph,
     read_graph_store,
+    refreshed_graph,
 )
 from linkrank.plans.strong_components import strong_components as find_components
 from linkrank.sources.dump import read_dump, write_dump
@@ -34,7 +36,7 @@ from linkrank.sources.export import (
 )
 from linkrank.sources.state import read_state
 from linkrank.sources.storage import scratch_path
-from linkrank.streaming import feeds
+from linkrank.streaming import bursts, feeds
 
 
 def dump_path(data_dir: str) -> str:
@@ -285,6 +287,10 @@ def strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_components(_graph(spark, data_dir))
 
 
+def closeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimate_closeness(_graph(spark, data_dir))
+
+
 def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbourhoods.core_numbers(_graph(spark, data_dir))
 
@@ -396,8 +402,8 @@ def dump_apply_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refreshed_ranking(spark: SparkSession, data_dir: str, rounds: int = 10, alpha: float = 0.15) -> DataFrame:
-    merged = edit_ops.dump_apply_edits(_dump(spark, data_dir), read_edits(spark, edits_path(data_dir)))
-    return order.ranking(pagerank.pagerank_fixed(dump_graph(merged).rank_graph(), rounds, alpha))
+    merged = refreshed_graph(_graph(spark, data_dir), read_edits(spark, edits_path(data_dir)))
+    return order.ranking(pagerank.pagerank_fixed(merged.rank_graph(), rounds, alpha))
 
 
 def ranking_edit_impact(spark: SparkSession, data_dir: str, rounds: int = 10, alpha: float = 0.15) -> DataFrame:
@@ -421,6 +427,12 @@ def edits_stream_current_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.read_current_pages(spark, table)
 
 
+def edit_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    table = scratch_path(spark, "edit-bursts")
+    bursts.edits_stream_bursts(spark, edits_path(data_dir), table, scratch_path(spark, "bursts-progress"))
+    return bursts.read_bursts(spark, table)
+
+
 def dump_stream_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     table = scratch_path(spark, "graph-table")
     feeds.dump_stream_graph(spark, dump_path(data_dir), table, scratch_path(spark, "graph-progress"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators.edges import edges_by_rule
+from linkrank.operators.edits import winning_edits
 from linkrank.operators.extract import link_mentions, link_targets, parsed_pages
 from linkrank.operators.graph import adjacency
 from linkrank.plans.pagerank import RankGraph, materialize
@@ -42,10 +43,27 @@ class DumpGraph:
 
 def dump_graph(dump: DataFrame, rule: str = "default") -> DumpGraph:
     """Parse a dump once and derive its pages and edges under a link rule."""
-    parsed = materialize(parsed_pages(dump))
-    pages = parsed.select("title").distinct()
+    return _parsed_graph(materialize(parsed_pages(dump)), rule)
+
+
+def _parsed_graph(parsed: DataFrame, rule: str = "default") -> DumpGraph:
     links = link_targets(link_mentions(parsed))
-    return DumpGraph(parsed, pages, edges_by_rule(links, rule))
+    return DumpGraph(parsed, parsed.select("title").distinct(), edges_by_rule(links, rule))
+
+
+def merged_pages(parsed: DataFrame, winners: DataFrame) -> DataFrame:
+    """Parsed pages after the winning edits: edited titles go, and their new versions come in."""
+    kept = parsed.join(winners.select("title"), "title", "left_anti")
+    return kept.unionByName(parsed_pages(winners.filter(F.col("value").isNotNull())))
+
+
+def refreshed_graph(graph: DumpGraph, edits: DataFrame) -> DumpGraph:
+    """The graph of a parsed dump after merging an edit feed into it.
+
+    Only the compact parse meets the edited titles; no text of the dump is read
+    again or moved.
+    """
+    return _parsed_graph(materialize(merged_pages(graph.parsed, materialize(winning_edits(edits)))))
 
 
 def stored_graph(table: DataFrame) -> RankGraph:

@@ -19,9 +19,8 @@ from linkrank.functions.rankmath import (
     check_alpha,
     check_rounds,
 )
-from linkrank.operators.edits import dump_apply_edits
 from linkrank.operators.order import ranking
-from linkrank.plans.graphs import dump_graph, read_graph_store, stored_graph
+from linkrank.plans.graphs import dump_graph, read_graph_store, refreshed_graph, stored_graph
 from linkrank.plans.pagerank import (
     RankEngine,
     RankGraph,
@@ -226,9 +225,9 @@ def ranking_edit_impact(
     """
     rounds = check_rounds(rounds)
     alpha = check_alpha(alpha)
-    before = ranking(pagerank_fixed(dump_graph(dump).rank_graph(), rounds, alpha))
-    after = ranking(
-        pagerank_fixed(dump_graph(dump_apply_edits(dump, edits)).rank_graph(), rounds, alpha)
+    graph = dump_graph(dump)
+    before, after = (
+        ranking(pagerank_fixed(g.rank_graph(), rounds, alpha)) for g in (graph, refreshed_graph(graph, edits))
     )
     none_d = F.lit(None).cast("double")
     none_l = F.lit(None).cast("bigint")

@@ -21,6 +21,9 @@ same folders continues where the last one stopped.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +41,20 @@ ROCKSDB_PROVIDER = (
 )
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB; the session's own choice is put back after."""
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKSDB_PROVIDER)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, before)
+
+
 def edits_stream_dedup(
     spark: SparkSession,
     feed_path: str,
@@ -59,15 +76,8 @@ def edits_stream_dedup(
         .outputMode("append")
         .option("path", table)
     )
-    before = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, ROCKSDB_PROVIDER)
-    try:
+    with state_on_disk(spark):
         return run_to_end(writer, checkpoint, until_caught_up)
-    finally:
-        if before is None:
-            spark.conf.unset(STATE_STORE)
-        else:
-            spark.conf.set(STATE_STORE, before)
 
 
 def read_edits_table(spark: SparkSession, table: str) -> DataFrame:

@@ -3,10 +3,14 @@
 import re
 
 from linkrank import catalog
+from linkrank.operators.edits import winning_edits
+from linkrank.operators.extract import parsed_pages
 from linkrank.operators.graph import in_degree
-from linkrank.plans.graphs import dump_graph
+from linkrank.plans.graphs import dump_graph, merged_pages
 from linkrank.plans.pagerank import RankEngine
 from linkrank.sources.dump import read_dump
+from linkrank.sources.edits import read_edits
+from linkrank.sources.storage import materialize
 
 
 def _plan(df) -> str:
@@ -75,6 +79,16 @@ def test_extraction_reads_one_column_and_pushes_nothing_to_python(spark, data_ro
     assert "received_at" not in _plan(scan).split("ReadSchema:")[1].split("\n")[0]
 
 
+def test_edits_meet_the_parsed_dump_and_not_its_text(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    dump, edits = catalog.dump_scan(spark, folder), read_edits(spark, catalog.edits_path(folder))
+    assert "Exchange" not in _plan(parsed_pages(dump))
+    winners = materialize(winning_edits(edits))
+    lines = _plan(merged_pages(parsed_pages(dump), winners)).splitlines()
+    moved = [lines[i + 1] for i, line in enumerate(lines) if "Exchange" in line]
+    assert moved and not any(re.search(r"\b(value|body)#", line) for line in moved)
+
+
 def test_delivery_lag_does_not_depend_on_session_time_zone(spark, data_root):
     folder = f"{data_root}/sf0.001"
     utc = sorted(tuple(r) for r in catalog.edits_delivery_lag(spark, folder).collect())
