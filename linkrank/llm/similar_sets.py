@@ -3,19 +3,25 @@
 Every set of a bucket is first compared with the bucket's smallest id, and
 linked sets form groups. While many pairs of one bucket are still in different
 groups, each bucket picks another leader, and the sets outside its group are
-compared with it, as long as that halves the open pairs. At last all remaining pairs across groups are compared. No
+compared with it, as long as that halves the open pairs. At last the remaining pairs across groups are compared. No
 link between groups is lost, while a large group of near copies costs a few
 comparisons per member and bucket.
+
+Where a bucket still has many pairs across groups, its sets are paired by their
+rarest shingles instead. Two sets that are similar enough can't differ in all of
+them, so no link is lost, and sets that share little more than a common template
+never meet.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,14 +72,59 @@ def _apart(members: DataFrame, groups: DataFrame) -> DataFrame:
     return named.join(stored(split.filter("low < high").select("bucket"), "split-buckets"), "bucket", "left_semi")
 
 
-def _crossing_pairs(apart: DataFrame) -> tuple[int, int]:
-    """The number of rows, and of pairs of one bucket that are in different groups."""
+def _crossings(apart: DataFrame) -> DataFrame:
+    """(bucket, rows, pairs): the rows of each bucket, and its pairs that are in different groups."""
     sizes = apart.groupBy("bucket", "component").agg(F.count(F.lit(1)).cast("double").alias("n"))
-    buckets = sizes.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("inner"))
-    rows, pairs = buckets.agg(F.sum("n"), F.sum((F.col("n") * F.col("n") - F.col("inner")) / 2)).first()
+    buckets = sizes.groupBy("bucket").agg(F.sum("n").alias("rows"), F.sum(F.col("n") * F.col("n")).alias("inner"))
+    return buckets.select("bucket", "rows", ((F.col("rows") * F.col("rows") - F.col("inner")) / 2).alias("pairs"))
+
+
+def _crossing_pairs(apart: DataFrame) -> tuple[int, int]:
+    """The rows of all buckets together, and their pairs across groups."""
+    rows, pairs = _crossings(apart).agg(F.sum("rows"), F.sum("pairs")).first()
     return int(rows or 0), int(pairs or 0)
 
 
+def _pairs_in_buckets(apart: DataFrame, percent: int) -> DataFrame:
+    """The (a, b) pairs across groups of every bucket."""
+    other = apart.select("bucket", F.col("id").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb"))
+    pairs = apart.withColumnRenamed("id", "a").join(other, "bucket").filter("a < b AND component != cb")
+    return pairs.filter(_size_allows("n", "nb", percent)).select("a", "b")
+
+
+def _single_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at, shingles in enumerate(batch["shingles"]):
+            found = np.frombuffer(shingles.as_py(), np.int64)
+            ids, groups = (pa.repeat(batch[name][at], len(found)) for name in ("id", "component"))
+            yield pa.RecordBatch.from_arrays([ids, groups, pa.array(found)], names=["id", "component", "shingle"])
+
+
+def _pairs_by_rarest(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The (a, b) pairs across groups that may be similar enough, found by their rarest shingles.
+
+    Let all sets be sorted by how rare a shingle is. If the smaller of two sets
+    has none of its first n - ceil(2p/(100+p) n) + 1 shingles among the first
+    m - ceil(p/100 m) + 1 of the larger one, their similarity is below p percent.
+    """
+    single = members.join(sets, "id").select("id", "component", "shingles").mapInArrow(
+        _single_shingles, "id long, component long, shingle long"
+    )
+    single = stored(single, "single-shingles")
+    shared = single.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")).filter("sets > 1")
+    own = Window.partitionBy("id")
+    size = members.select("id", "n")
+    # Shingles of one set only come first and meet nothing, so they are only counted.
+    ranked = single.join(shared, "shingle").join(size, "id").withColumn(
+        "place", F.col("n") - F.count(F.lit(1)).over(own) + F.row_number().over(own.orderBy("sets", "shingle"))
+    )
+    ranked = stored(ranked.filter(F.expr(f"place <= n - ({percent} * n + 99) DIV 100 + 1")), "rarest-shingles")
+    small = ranked.filter(F.expr(f"place <= n - (2 * {percent} * n + 99 + {percent}) DIV (100 + {percent}) + 1"))
+    small = small.select("shingle", F.col("id").alias("a"), F.col("n").alias("na"), F.col("component").alias("ca"))
+    pairs = small.join(ranked.withColumnRenamed("id", "b"), "shingle").filter("component != ca AND (na < n OR na = n AND a < b)")
+    return pairs.filter(_size_allows("na", "n", percent)).select("a", "b")
+
+
 def linked_groups(members: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """(node, component) of every id that is linked with another one.
 
@@ -107,10 +158,11 @@ def linked_groups(members: DataFrame, sets_of: Callable[[DataFrame], DataFrame],
         if found.isEmpty():
             break
         links = links.unionByName(found)
-    other = apart.select("bucket", F.col("id").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb"))
-    rest = (
-        apart.withColumnRenamed("id", "a").join(other, "bucket").filter("a < b AND component != cb")
-        .filter(_size_allows("n", "nb", percent)).select("a", "b").distinct()
-    )
+    crowded = stored(_crossings(apart).filter(F.col("pairs") > PAIRS_PER_ROW * F.col("rows")).select("bucket"), "crowded-buckets")
+    rest = _pairs_in_buckets(apart.join(crowded, "bucket", "left_anti"), percent)
+    if not crowded.isEmpty():
+        many = stored(apart.join(crowded, "bucket", "left_semi").select("id", "n", "component").distinct(), "crowded-sets")
+        rest = rest.unionByName(_pairs_by_rarest(many, sets, percent))
+    rest = rest.distinct()
     found = stored(_confirmed(rest, sets, percent), "pairs")
     return groups if found.isEmpty() else components(links.unionByName(found))
