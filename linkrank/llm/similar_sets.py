@@ -106,6 +106,8 @@ def _pairs_by_rarest(members: DataFrame, sets: DataFrame, percent: int) -> DataF
     Let all sets be sorted by how rare a shingle is. If the smaller of two sets
     has none of its first n - ceil(2p/(100+p) n) + 1 shingles among the first
     m - ceil(p/100 m) + 1 of the larger one, their similarity is below p percent.
+    And what follows the first shingle they share must be enough for the rest of
+    what they have to share.
     """
     single = members.join(sets, "id").select("id", "component", "shingles").mapInArrow(
         _single_shingles, "id long, component long, shingle long"
@@ -120,9 +122,10 @@ def _pairs_by_rarest(members: DataFrame, sets: DataFrame, percent: int) -> DataF
     )
     ranked = stored(ranked.filter(F.expr(f"place <= n - ({percent} * n + 99) DIV 100 + 1")), "rarest-shingles")
     small = ranked.filter(F.expr(f"place <= n - (2 * {percent} * n + 99 + {percent}) DIV (100 + {percent}) + 1"))
-    small = small.select("shingle", F.col("id").alias("a"), F.col("n").alias("na"), F.col("component").alias("ca"))
+    small = small.select("shingle", F.col("id").alias("a"), F.col("n").alias("na"), F.col("component").alias("ca"), F.col("place").alias("pa"))
     pairs = small.join(ranked.withColumnRenamed("id", "b"), "shingle").filter("component != ca AND (na < n OR na = n AND a < b)")
-    return pairs.filter(_size_allows("na", "n", percent)).select("a", "b")
+    enough = F.expr(f"1 + least(na - pa, n - place) >= ({percent} * (na + n) + 99 + {percent}) DIV (100 + {percent})")
+    return pairs.filter(enough).filter(_size_allows("na", "n", percent)).select("a", "b")
 
 
 def linked_groups(members: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
