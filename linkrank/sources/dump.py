@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 def read_dump(spark: SparkSession, path: str | list[str], format: str | None = None) -> DataFrame:
     """Read a dump as one row per line, `value STRING`, exactly as stored.
 
-    Text is the native format: a file, a folder or a glob, split on line feeds
-    only as Hadoop's line reader does (U+2028 and U+0085 stay inside a line).
+    Text is the native format: a file, a folder or a glob, split at line
+    feeds and carriage returns (U+2028 and U+0085 stay inside a line).
     A Parquet table with a string column `value` holds the same rows; it is
     chosen with format="parquet" or by a path ending in ".parquet".
     """
