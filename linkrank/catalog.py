@@ -15,15 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.operators import edges as edge_ops
 from linkrank.operators import edits as edit_ops
-from linkrank.operators import categories, changes, extract, graph as graph_ops, history, order, quarantine, rank, repairs
+from linkrank.operators import categories, changes, extract, graph as graph_ops, history, order, quarantine, rank, related, repairs
 from linkrank.plans import distance, jobs, neighbourhoods, pagerank, state as state_jobs, updates
 from linkrank.plans.closeness import closeness as estimate_closeness
+from linkrank.plans.communities import link_communities as find_communities
 from linkrank.plans.graphs import (
     dump_graph,
     graph_store as store_graph,
     read_graph_store,
     refreshed_graph,
 )
+from linkrank.plans.search import store_search_index
 from linkrank.plans.strong_components import strong_components as find_components
 from linkrank.sources.dump import read_dump, write_dump
 from linkrank.sources.edits import read_edits
@@ -299,6 +301,18 @@ def link_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbourhoods.link_clustering(_graph(spark, data_dir))
 
 
+def link_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return find_communities(_graph(spark, data_dir))
+
+
+def related_pages(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    return related.related_pages(_graph(spark, data_dir).edges, k)
+
+
+def search_index(spark: SparkSession, data_dir: str, rounds: int = 10, alpha: float = 0.15) -> DataFrame:
+    return store_search_index(_dump(spark, data_dir), scratch_path(spark, "search-index"), rounds, alpha)
+
+
 def ranking_export_tsv(spark: SparkSession, data_dir: str, sep: str = "\t") -> DataFrame:
     folder = scratch_path(spark, "ranking-tsv")
     export_tsv(ranking(spark, data_dir), folder, sep)

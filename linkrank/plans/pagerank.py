@@ -56,7 +56,8 @@ class RankGraph:
 
     pages: (title) distinct; every page is ranked in every round, inlinks or not.
     edges: (src, dst); parallel edges and self-loops are allowed and each row
-           carries a share; deg(u) is the number of u's rows.
+           carries a share; deg(u) is the number of u's rows. A `weight` column
+           goes along with the links but does not change ranks.
     n:     the divisor N; None counts the pages.
     pages_ready: the pages are already materialised (and n given), so several
            runs over one page table do not copy it again.
@@ -90,7 +91,9 @@ class RankEngine:
         # which the graph builders materialise.
         self.ruled = "rule" in graph.edges.columns
         keys = ["src", "rule"] if self.ruled else ["src"]
-        edges = graph.edges.select("src", "dst", *keys[1:]).persist(StorageLevel.MEMORY_AND_DISK)
+        self.weights = [c for c in graph.edges.columns if c == "weight"]
+        carried = keys[1:] + self.weights
+        edges = graph.edges.select("src", "dst", *carried).persist(StorageLevel.MEMORY_AND_DISK)
         stats = (
             edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
             .agg(F.sum("deg").alias("total"), F.max("deg").alias("top"))
@@ -121,7 +124,7 @@ class RankEngine:
             on = [F.col("src") == F.col("title")] + ([edges["rule"] == hot["rule"]] if self.ruled else [])
             self.hot = materialize(
                 edges.join(F.broadcast(hot), on)
-                .select("src", "dst", "deg", *[edges[k] for k in keys[1:]])
+                .select("src", "dst", "deg", *[edges[k] for k in carried])
                 .repartition(partitions, "src", "dst")
             )
             cold = edges.join(F.broadcast(self.hot_titles), F.col("src") == F.col("title"), "left_anti")
@@ -149,7 +152,7 @@ class RankEngine:
 
         Only `values` moves to meet the links.
         """
-        columns = ["src", "dst", *[c for c in values.columns if c != "title"]]
+        columns = ["src", "dst", *self.weights, *[c for c in values.columns if c != "title"]]
         found = self.cold.join(values.hint("shuffle_hash"), F.col("src") == F.col("title")).select(*columns)
         if self.hot is None:
             return found

@@ -76,7 +76,7 @@ def _trimmed(alive: DataFrame, forward: RankEngine, backward: RankEngine, found:
     return state.select("id", "area")
 
 
-def _smallest_sources(alive: DataFrame, forward: RankEngine) -> DataFrame:
+def smallest_sources(alive: DataFrame, forward: RankEngine) -> DataFrame:
     """(id, area, least): the smallest id of its area that reaches each title, itself included."""
     state, news = alive.withColumn("least", F.col("id")).withColumn("news", F.lit(True)), 1
     while news:
@@ -124,7 +124,7 @@ def strong_components(graph: DumpGraph) -> DataFrame:
         rest = _trimmed(alive, forward, backward, found)
         if rest.isEmpty():
             break
-        state = _reaching_back(_smallest_sources(rest, forward), backward)
+        state = _reaching_back(smallest_sources(rest, forward), backward)
         found.add(state.filter("inside").withColumn("component", F.col("area")))
         alive = state.filter("NOT inside").select("id", "area")
     components = materialize(found.all())

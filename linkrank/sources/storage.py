@@ -74,3 +74,15 @@ def set_aside(spark: SparkSession, path: str) -> None:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, not yet existing path under the checkpoint folder."""
     return f"{checkpoint_root(spark).rstrip('/')}/linkrank-{label}-{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """Write a table to the checkpoint folder and read it back.
+
+    Unlike a checkpoint, the result carries no size estimates over from the plan
+    behind it. In loops that join a state with itself those would grow with
+    every round until planning never ends.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
