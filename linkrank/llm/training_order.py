@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkrank.llm.tables import stored
-from linkrank.llm.tokens import document_ids, encoding, rank_file, read_ranks
+from linkrank.llm.tokens import document_ids, encoding, parse_ranks, rank_file, read_ranks
 from linkrank.llm.words import mixed
 from linkrank.sources.storage import scratch_path
 
@@ -159,7 +159,8 @@ def training_shards(
     without gaps, and record is the sequence's place in its shard's file. A
     record is `length` unsigned 16-bit ids, little end first. n_tokens counts
     the ids before padding, and doc_ids lists the documents with ids in the
-    sequence. Without a folder, a new one under the checkpoint folder is used.
+    sequence. Without a folder, a new one under the checkpoint folder is used; a
+    folder that holds anything, and ids over 16 bits, are refused before any work.
 
     A document is its ids and a closing id, so a null or empty text is the
     closing id alone. Repeated rows are written as often as they occur, other
@@ -167,7 +168,13 @@ def training_shards(
     """
     spark = docs.sparkSession
     folder = folder or scratch_path(spark, "training-shards")
-    run, schema = _sequence_task(read_ranks(ranks_path or rank_file()), length)
+    files, root = _open_folder(folder)
+    if files.get_file_info(fs.FileSelector(root, allow_not_found=True)):
+        raise FileExistsError(f"shard folder is not empty: {folder}")
+    ranks = read_ranks(ranks_path or rank_file())
+    if max(parse_ranks(ranks).values()) >= 1 << 16:
+        raise ValueError("records hold 16-bit ids, and the rank file has larger ones")
+    run, schema = _sequence_task(ranks, length)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sequences = stored(texts.mapInArrow(run, schema), "sequences")
     per_task = stored(sequences.groupBy("task").agg(F.count(F.lit(1)).alias("n")), "sequence-counts")
@@ -180,7 +187,6 @@ def training_shards(
         return pd.Series(permuted(numbers.to_numpy(), count, key))
 
     placed = sequences.join(starts, "task").withColumn("slot", slot_of(F.col("first") + F.col("number")))
-    files, root = _open_folder(folder)
     files.create_dir(root, recursive=True)
     write, schema = _write_task(folder, shard_sequences)
     ordered = (
