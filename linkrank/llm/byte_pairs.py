@@ -1,112 +1,143 @@
-"""Byte-level BPE in column expressions: encoding texts to ids and back.
+"""Byte-level BPE: encoding texts to ids and back.
 
 A text is cut into pieces, and a piece is folded from single bytes: each step
-merges the neighbouring parts whose union has the lowest rank. The rank table
-is one literal.
+merges the neighbouring parts whose union has the lowest rank. A heap holds the
+pairs that can be merged, so a piece of n bytes takes n log n steps, however
+long it is.
 
-Most pieces of a corpus are repeats of common ones. The pieces are therefore
-counted over all texts, the most frequent ones are folded once and become a
-second literal, and only the remaining pieces of a text are folded where they
-stand. The result does not depend on which pieces are in the table.
+Most pieces of a corpus are repeats of common ones. Each Python worker therefore
+keeps the ids of the pieces it met. The result does not depend on which pieces
+it knows, and no text leaves its partition.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from zlib import crc32
+from collections.abc import Callable, Iterator
+from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from linkrank.llm.tokens import PIECE_PATTERN, parse_ranks, rank_file, read_ranks
 
-#: Entries of a literal table that share a slot, on average.
-SLOT_ENTRIES = 2
-#: Most pieces that are folded ahead of the texts; bounds the second literal.
-COMMON_PIECES = 1 << 17
+#: Most pieces whose ids a Python worker keeps; when they are full it starts anew.
+COMMON_PIECES = 1 << 19
+#: Longer pieces hardly ever repeat and are not kept.
+LONGEST_KNOWN = 64
+#: Texts whose ids are held at once.
+_TEXTS = 500
+
+
+def fold_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The ids that ranked merges leave of a piece."""
+    if piece in ranks:
+        return [ranks[piece]]
+    size = len(piece)
+    # A part is named by its first byte; `after` and `before` name its neighbours.
+    after, before = list(range(1, size + 1)), list(range(-1, size - 1))
+    heap = [(rank, at, at + 2) for at in range(size - 1) if (rank := ranks.get(piece[at : at + 2])) is not None]
+    heapify(heap)
+    while heap:
+        _, at, end = heappop(heap)
+        middle = after[at]
+        if middle >= size or after[middle] != end:
+            continue  # one of the two has been merged since
+        after[at], after[middle] = end, size
+        if end < size:
+            before[end] = at
+        for start in (before[at], at):
+            if start >= 0 and after[start] < size:
+                stop = after[after[start]]
+                rank = ranks.get(piece[start:stop])
+                if rank is not None:
+                    heappush(heap, (rank, start, stop))
+    ids, at = [], 0
+    while at < size:
+        ids.append(ranks[piece[at : after[at]]])
+        at = after[at]
+    return ids
+
+
+class _KnownPieces(dict):
+    """The ids of pieces, as 32-bit integers one after the other; unknown pieces are folded."""
+
+    def __init__(self, ranks: dict[bytes, int], most: int):
+        super().__init__()
+        self.ranks, self.most = ranks, most
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = np.array(fold_piece(piece.encode(), self.ranks), "<i4").tobytes()
+        if len(piece) <= LONGEST_KNOWN:
+            if len(self) >= self.most:
+                self.clear()
+            self[piece] = ids
+        return ids
+
+
+def _lines(ranks: dict[str, int]) -> bytes:
+    """Ranks as one value that is quick to send with every task."""
+    return "\n".join(f"{token} {rank}" for token, rank in ranks.items()).encode()
+
+
+def _tokens(lines: bytes) -> dict[bytes, int]:
+    return {bytes.fromhex(token): int(rank) for token, rank in (line.split() for line in lines.decode().splitlines())}
+
+
+@lru_cache(maxsize=2)
+def _known_pieces(lines: bytes, most: int) -> _KnownPieces:
+    return _KnownPieces(_tokens(lines), most)
+
+
+@lru_cache(maxsize=2)
+def _bytes_of_ids(lines: bytes) -> dict[int, bytes]:
+    return {rank: token for token, rank in _tokens(lines).items()}
 
 
-class LiteralTable:
-    """A map from hex strings to strings, as one constant in a query plan.
-
-    It is an array of short texts "key:value key:value", because such an array
-    is quick to send with every task, and a large map would be searched entry
-    by entry.
-    """
-
-    def __init__(self, entries: dict[str, object]):
-        slots: list[list[str]] = [[] for _ in range(len(entries) // SLOT_ENTRIES + 1)]
-        for key, value in entries.items():
-            slots[crc32(key.encode()) % len(slots)].append(f"{key}:{value}")
-        self.size = len(slots)
-        self.column = F.split(F.lit("\n".join(map(" ".join, slots))), "\n")
-
-    def get(self, key: Column) -> Column:
-        slot = F.pmod(F.crc32(key.cast("binary")), F.lit(self.size)).cast("int")
-        return F.str_to_map(F.get(self.column, slot), F.lit(" "), F.lit(":"))[key]
-
-
-def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)` with the value computed once."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
-def fold_piece(piece: Column, ranks: LiteralTable) -> Column:
-    """The ids that ranked merges leave of a piece, given as the hex string of its bytes.
+def encode_texts(docs: DataFrame, ranks: dict[str, int], common: int = COMMON_PIECES) -> DataFrame:
+    """(doc_id, ids) of every document; `ranks` maps tokens, as hex strings, to their ids.
 
-    The state holds the parts and the ranks of their neighbouring pairs, so a
-    merge looks up two new pairs only. Steps after the last merge change nothing.
+    `common` is the number of pieces that a Python worker may keep.
     """
-    rank = lambda part: ranks.get(part).cast("int")
-    first = F.transform(F.sequence(F.lit(1), F.length(piece), F.lit(2)), lambda i: F.substring(piece, i, F.lit(2)))
-    inner = F.filter(F.sequence(F.lit(1), F.length(piece), F.lit(2)), lambda i: i < F.length(piece) - 2)
-    pairs = F.transform(inner, lambda i: rank(F.substring(piece, i, F.lit(4))))
-    state = lambda parts, pairs: F.struct(parts.alias("parts"), pairs.alias("pairs"), F.array_min(pairs).alias("best"))
-
-    def merge(old: Column, _: Column) -> Column:
-        parts, pairs = old["parts"], old["pairs"]
-
-        def joined_at(at: Column) -> Column:
-            def replaced(joined: Column) -> Column:
-                none = F.array().cast("array<int>")
-                left = F.when(at > 1, F.array(rank(F.concat(F.get(parts, at - 2), joined)))).otherwise(none)
-                right = F.when(at < F.size(pairs), F.array(rank(F.concat(joined, F.get(parts, at + 1))))).otherwise(none)
-                rest = F.concat(F.slice(pairs, F.lit(1), F.greatest(at - 2, F.lit(0))), left, right, F.slice(pairs, at + 2, F.size(pairs)))
-                merged = F.concat(F.slice(parts, F.lit(1), at - 1), F.array(joined), F.slice(parts, at + 2, F.size(parts)))
-                return _bind(rest, lambda new: state(merged, new))
-
-            return _bind(F.concat(F.get(parts, at - 1), F.get(parts, at)), replaced)
+    lines = _lines(ranks)
 
-        return F.when(old["best"].isNull(), old).otherwise(_bind(F.array_position(pairs, old["best"]).cast("int"), joined_at))
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, pieces = _known_pieces(lines, common), regex.compile(PIECE_PATTERN)
+        for batch in batches:
+            for first in range(0, batch.num_rows, _TEXTS):
+                part = batch.slice(first, _TEXTS)
+                ids = [b"".join(map(known.__getitem__, pieces.findall(text.as_py()))) for text in part["text"]]
+                ends = np.cumsum([0, *map(len, ids)]) // 4
+                values = pa.array(np.frombuffer(b"".join(ids), "<i4"), pa.int32())
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
+                yield pa.RecordBatch.from_arrays([part["doc_id"], lists], names=["doc_id", "ids"])
 
-    start = _bind(pairs, lambda known: state(first, known))
-    return F.aggregate(F.sequence(F.lit(1), F.greatest(F.lit(1), (F.length(piece) / 2).cast("int") - 1)), start, merge, lambda end: F.transform(end["parts"], rank))
+    rows = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    return rows.mapInArrow(encoded, T.StructType([rows.schema["doc_id"], T.StructField("ids", T.ArrayType(T.IntegerType()))]))
 
 
-def _pieces(text: Column) -> Column:
-    """The pieces of a text in order, each as the hex string of its UTF-8 bytes."""
-    found = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(f"(?U){PIECE_PATTERN}"), F.lit(0))
-    return F.transform(found, lambda piece: F.hex(piece.cast("binary")))
+def _bytes_from_ids(one: Callable[[np.ndarray], bytes]) -> Callable[[Column], Column]:
+    @F.pandas_udf(T.BinaryType())
+    def every(ids: pd.Series) -> pd.Series:
+        return pd.Series([one(row) for row in ids], dtype=object)
 
-
-def encode_texts(docs: DataFrame, ranks: dict[str, int], common: int = COMMON_PIECES) -> DataFrame:
-    """(doc_id, ids) of every document; `ranks` maps tokens, as hex strings, to their ids."""
-    table = LiteralTable(ranks)
-    rows = docs.select("doc_id", _pieces(F.col("text").cast("string")).alias("pieces"))
-    counts = rows.select(F.explode("pieces").alias("piece")).groupBy("piece").agg(F.count(F.lit(1)).alias("n"))
-    frequent = counts.orderBy(F.desc("n"), "piece").limit(common).repartition("piece")
-    folded = frequent.select("piece", F.array_join(fold_piece(F.col("piece"), table), ",").alias("ids")).collect()
-    known = LiteralTable({row["piece"]: row["ids"] for row in folded})
-    folded_here = lambda piece: F.array_join(fold_piece(piece, table), ",")
-    ids = F.array_join(F.transform("pieces", lambda piece: F.coalesce(known.get(piece), folded_here(piece))), ",")
-    return rows.select("doc_id", F.filter(F.split(ids, ","), lambda i: i != "").cast("array<int>").alias("ids"))
+    return every
 
 
 def decode_ids(ids: Column, ranks: dict[str, int]) -> Column:
     """The bytes of a text from its ids: the tokens' bytes, one after the other."""
-    tokens = [token for token, _ in sorted(ranks.items(), key=lambda item: item[1])]
-    table = F.split(F.lit(",".join(tokens)), ",")
-    return F.unhex(F.array_join(F.transform(ids, lambda i: F.get(table, i)), ""))
+    lines = _lines(ranks)
+    return _bytes_from_ids(lambda row: b"".join(map(_bytes_of_ids(lines).__getitem__, row.tolist())))(ids)
+
+
+def packed_ids(ids: Column) -> Column:
+    """Ids as unsigned 32-bit integers, little end first."""
+    return _bytes_from_ids(lambda row: row.astype("<u4").tobytes())(ids)
 
 
 def byte_pair_round_trip(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
@@ -119,10 +150,7 @@ def byte_pair_round_trip(docs: DataFrame, ranks_path: str | None = None) -> Data
     columns are ignored, and an empty table gives no rows.
     """
     ranks = {token.hex().upper(): rank for token, rank in parse_ranks(read_ranks(ranks_path or rank_file())).items()}
-    encoded = encode_texts(docs, ranks)
-    little = F.split(F.lit(",".join(i.to_bytes(4, "little").hex() for i in range(len(ranks)))), ",")
-    packed = F.unhex(F.array_join(F.transform("ids", lambda i: F.get(little, i)), ""))
-    return encoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(packed, 256).alias("ids_sha256"),
+    return encode_texts(docs, ranks).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(packed_ids(F.col("ids")), 256).alias("ids_sha256"),
         F.sha2(decode_ids(F.col("ids"), ranks), 256).alias("decoded_sha256"),
     )

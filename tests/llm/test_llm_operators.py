@@ -15,7 +15,7 @@ from llm_data import prose
 
 from linkrank.llm import nearest, passages, similar_sets
 from linkrank.llm.automaton import compile_patterns
-from linkrank.llm.byte_pairs import byte_pair_round_trip, encode_texts
+from linkrank.llm.byte_pairs import byte_pair_round_trip, encode_texts, fold_piece
 from linkrank.llm.components import components
 from linkrank.llm.credentials import BASE_RULES, find_spans, mask_secrets, masked, secret_spans, span_digest
 from linkrank.llm.licenses import license_notices
@@ -315,6 +315,13 @@ def test_rare_pieces_fold_where_they_stand(spark):
     assert got == {i: _ids(text) for i, text in enumerate(texts)}
 
 
+def test_a_very_long_piece_folds_in_few_steps():
+    ranks = parse_ranks(read_ranks(rank_file()))
+    letters = "".join(random.Random(4).choices("aeinorst", k=300_000))
+    for piece in (letters, "x" * 300_000, "é" * 999):
+        assert fold_piece(piece.encode(), ranks) == _ids(piece)
+
+
 def test_license_notices_follow_ordered_rules(spark):
     texts = [
         "Words.\nLicensed under the Apache License, Version 2.0. You may not use this file except in compliance with the License.\nMore",
