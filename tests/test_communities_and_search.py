@@ -91,3 +91,21 @@ def test_word_index(spark, scratch):
     assert [r["title"] for r in pages_with_word(spark, path, "CAFÉ").collect()] == [r[2] for r in sorted(want) if r[0] == "café"]
     with pytest.raises(FileExistsError):
         store_search_index(dump, path)
+
+
+def test_words_spread_over_tasks_are_numbered_on(spark, scratch):
+    """Words that every page has go over many tasks; their positions have no gap and keep the rank order."""
+    lines = [page(f"p{i:02}", f"the river and bridge{i % 3} [[p{i * i % 60:02}]]") for i in range(60)]
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        rows = store_search_index(dump_of(spark, lines * 2), f"{scratch}/words", block_pages=1).collect()
+    finally:
+        spark.conf.unset(setting)
+    found = defaultdict(list)
+    for row in sorted(rows, key=lambda row: row["position"]):
+        found[row["word"]].append((row["position"], -row["rank"], row["title"]))
+    assert len(rows) == sum(map(len, found.values())) and len(found["the"]) == len(found["river"]) == 60
+    for places in found.values():
+        assert [place[0] for place in places] == list(range(1, len(places) + 1))
+        assert [place[1:] for place in places] == sorted(place[1:] for place in places)
