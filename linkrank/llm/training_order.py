@@ -110,7 +110,17 @@ def _shard_name(shard: int) -> str:
     return f"shard-{shard:08d}.bin"
 
 
-def _write_task(folder: str, shard_sequences: int):
+def compressed(record: bytes) -> bytes:
+    """A record for its way to the shard's file; ids as such hardly shrink when they are shuffled."""
+    return pa.compress(record, codec="zstd", asbytes=True)
+
+
+@F.pandas_udf(T.BinaryType())
+def _all_compressed(records: pd.Series) -> pd.Series:
+    return records.map(compressed)
+
+
+def _write_task(folder: str, shard_sequences: int, length: int):
     """Write each shard under a name of its own attempt, then give it its final name at once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,13 +139,14 @@ def _write_task(folder: str, shard_sequences: int):
 
         for batch in batches:
             sums = []
-            for slot, ids in zip(batch["slot"].to_pylist(), batch["ids"]):
+            for slot, packed in zip(batch["slot"].to_pylist(), batch["ids"]):
+                ids = pa.decompress(packed.as_buffer(), decompressed_size=2 * length, codec="zstd")
                 if slot // shard_sequences != shard:
                     finish()
                     shard = slot // shard_sequences
                     out = files.open_output_stream(f"{root}/{_shard_name(shard)}.{attempt}")
-                out.write(ids.as_buffer())
-                sums.append(zlib.crc32(ids.as_buffer()))
+                out.write(ids)
+                sums.append(zlib.crc32(ids))
             slots = batch["slot"].to_numpy()
             yield pa.RecordBatch.from_arrays(
                 [
@@ -188,9 +199,9 @@ def training_shards(
 
     placed = sequences.join(starts, "task").withColumn("slot", slot_of(F.col("first") + F.col("number")))
     files.create_dir(root, recursive=True)
-    write, schema = _write_task(folder, shard_sequences)
+    write, schema = _write_task(folder, shard_sequences, length)
     ordered = (
-        placed.select("slot", "n_tokens", "doc_ids", "ids", F.floor(F.col("slot") / shard_sequences).alias("shard"))
+        placed.select("slot", "n_tokens", "doc_ids", _all_compressed("ids").alias("ids"), F.floor(F.col("slot") / shard_sequences).alias("shard"))
         .repartitionByRange(max(1, -(-count // shard_sequences)), "shard").sortWithinPartitions("slot")
     )
     return stored(ordered.mapInArrow(write, schema), "training-order")
