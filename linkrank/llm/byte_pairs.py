@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from hashlib import sha256
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -99,12 +100,8 @@ def _bytes_of_ids(lines: bytes) -> dict[int, bytes]:
     return {rank: token for token, rank in _tokens(lines).items()}
 
 
-def encode_texts(docs: DataFrame, ranks: dict[str, int], common: int = COMMON_PIECES) -> DataFrame:
-    """(doc_id, ids) of every document; `ranks` maps tokens, as hex strings, to their ids.
-
-    `common` is the number of pieces that a Python worker may keep.
-    """
-    lines = _lines(ranks)
+def _encoded(lines: bytes, common: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Turns batches of (doc_id, text) into batches of (doc_id, ids)."""
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, pieces = _known_pieces(lines, common), regex.compile(PIECE_PATTERN)
@@ -117,8 +114,29 @@ def encode_texts(docs: DataFrame, ranks: dict[str, int], common: int = COMMON_PI
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
                 yield pa.RecordBatch.from_arrays([part["doc_id"], lists], names=["doc_id", "ids"])
 
-    rows = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    return rows.mapInArrow(encoded, T.StructType([rows.schema["doc_id"], T.StructField("ids", T.ArrayType(T.IntegerType()))]))
+    return encoded
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+
+
+def encode_texts(docs: DataFrame, ranks: dict[str, int], common: int = COMMON_PIECES) -> DataFrame:
+    """(doc_id, ids) of every document; `ranks` maps tokens, as hex strings, to their ids.
+
+    `common` is the number of pieces that a Python worker may keep.
+    """
+    rows = _texts(docs)
+    schema = T.StructType([rows.schema["doc_id"], T.StructField("ids", T.ArrayType(T.IntegerType()))])
+    return rows.mapInArrow(_encoded(_lines(ranks), common), schema)
+
+
+def _decoded(ids: np.ndarray, lines: bytes) -> bytes:
+    return b"".join(map(_bytes_of_ids(lines).__getitem__, ids.tolist()))
+
+
+def _packed(ids: np.ndarray) -> bytes:
+    return ids.astype("<u4").tobytes()
 
 
 def _bytes_from_ids(one: Callable[[np.ndarray], bytes]) -> Callable[[Column], Column]:
@@ -132,12 +150,12 @@ def _bytes_from_ids(one: Callable[[np.ndarray], bytes]) -> Callable[[Column], Co
 def decode_ids(ids: Column, ranks: dict[str, int]) -> Column:
     """The bytes of a text from its ids: the tokens' bytes, one after the other."""
     lines = _lines(ranks)
-    return _bytes_from_ids(lambda row: b"".join(map(_bytes_of_ids(lines).__getitem__, row.tolist())))(ids)
+    return _bytes_from_ids(lambda row: _decoded(row, lines))(ids)
 
 
 def packed_ids(ids: Column) -> Column:
     """Ids as unsigned 32-bit integers, little end first."""
-    return _bytes_from_ids(lambda row: row.astype("<u4").tobytes())(ids)
+    return _bytes_from_ids(_packed)(ids)
 
 
 def byte_pair_round_trip(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
@@ -150,7 +168,20 @@ def byte_pair_round_trip(docs: DataFrame, ranks_path: str | None = None) -> Data
     columns are ignored, and an empty table gives no rows.
     """
     ranks = {token.hex().upper(): rank for token, rank in parse_ranks(read_ranks(ranks_path or rank_file())).items()}
-    return encode_texts(docs, ranks).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(packed_ids(F.col("ids")), 256).alias("ids_sha256"),
-        F.sha2(decode_ids(F.col("ids"), ranks), 256).alias("decoded_sha256"),
-    )
+    lines = _lines(ranks)
+    encoded = _encoded(lines, COMMON_PIECES)
+
+    # Both ways in one Python worker a task: ids never leave it, and there is no second one to hold the ranks.
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in encoded(batches):
+            rows = [row.values.to_numpy() for row in batch["ids"]]
+            columns = [
+                pa.array([len(ids) for ids in rows], pa.int64()),
+                pa.array([sha256(_packed(ids)).hexdigest() for ids in rows], pa.string()),
+                pa.array([sha256(_decoded(ids, lines)).hexdigest() for ids in rows], pa.string()),
+            ]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    rows = _texts(docs)
+    digest_fields = [T.StructField("n_tokens", T.LongType()), T.StructField("ids_sha256", T.StringType()), T.StructField("decoded_sha256", T.StringType())]
+    return rows.mapInArrow(digests, T.StructType([rows.schema["doc_id"], *digest_fields]))

@@ -307,6 +307,11 @@ def test_byte_pairs_equal_the_tokenizer(odd_docs):
         assert row["decoded_sha256"] == hashlib.sha256((doc["text"] or "").encode()).hexdigest()
 
 
+def test_a_round_trip_takes_one_python_worker_a_task(odd_docs):
+    plan = byte_pair_round_trip(odd_docs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1 and "EvalPython" not in plan
+
+
 def test_rare_pieces_fold_where_they_stand(spark):
     texts = [prose(20, 150), "don't  stop\n\n", "", None, "naïve 🙂🙂 12345 ..."]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
