@@ -3,13 +3,15 @@
 Places where two documents may share a passage are found by seeds: windows of
 10 words, chosen by their hashes so that every run of 20 words holds one and
 equal runs hold the same ones. Each place is compared with the first one of the
-same seed. The match is followed word by word in both directions, across
+same seed, and what no copy covers then with the first place that has 20 words in
+common with it. The match is followed word by word in both directions, across
 changed, added and missing words, to the ends of the passage. Length and
 similarity are judged on the whole passage.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,6 +33,8 @@ SEED_WORDS = 10
 SEED_CHOICE = LEAST_RUN - SEED_WORDS + 1
 #: A match goes on after at most so many changed words in a row.
 MOST_CHANGED = 12
+#: Places of two texts that are further apart are compared on their own, so that long texts are not moved whole.
+FAR_WORDS = 4096
 
 
 def _word_starts(data: bytes) -> np.ndarray:
@@ -63,20 +67,46 @@ def _seed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([ids, pa.array(at, pa.int32()), pa.array(hashes, pa.int64())], names=["doc_id", "at", "seed"])
 
 
+def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All runs of LEAST_RUN words around the given places, as rows like those of seeds."""
+    for batch in batches:
+        for doc_id, packed, places in zip(*(batch[name] for name in ("doc_id", "packed", "places"))):
+            hashes = word_hashes(_unpacked(packed.as_py()).split())
+            starts = np.unique(np.add.outer(np.array(places.as_py()), np.arange(SEED_WORDS - LEAST_RUN, 1)))
+            starts = starts[(starts >= 0) & (starts <= len(hashes) - LEAST_RUN)]
+            found = window_hashes(hashes, LEAST_RUN)[starts] if len(starts) else np.empty(0, np.uint64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.repeat(doc_id, len(starts)), pa.array(starts, pa.int32()), pa.array(found.view(np.int64))], names=["doc_id", "at", "seed"]
+            )
+
+
+def _packed(data: bytes) -> bytes:
+    return zlib.compress(data, 1)
+
+
+def _unpacked(data: bytes) -> bytes:
+    return zlib.decompress(data)
+
+
+def _packed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        packed = [_packed(text.as_py().encode("utf-8", "surrogatepass")) for text in batch["text"]]
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(packed, pa.binary())], names=["doc_id", "packed"])
+
+
 def _part_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The wanted parts of texts, as 32-bit word hashes and the steps between the words' byte offsets."""
-    schema = pa.schema([("doc_id", pa.int64()), ("lo", pa.int32()), ("hi", pa.int32()), ("words", pa.binary()), ("starts", pa.binary())])
+    """The wanted parts of texts, from word lo to word hi, and the byte offset where each begins."""
+    schema = pa.schema([("doc_id", pa.int64()), ("lo", pa.int32()), ("hi", pa.int32()), ("begin", pa.int32()), ("part", pa.binary())])
     for batch in batches:
-        for doc_id, text, wanted in zip(*(batch[name] for name in ("doc_id", "text", "wanted"))):
-            data = text.as_py().encode("utf-8", "surrogatepass")
-            words = word_hashes(data.split()).astype(np.uint32)
-            starts = np.append(_word_starts(data), len(data)).astype(np.int32)
+        for doc_id, packed, wanted in zip(*(batch[name] for name in ("doc_id", "packed", "wanted"))):
+            data = _unpacked(packed.as_py())
+            starts = np.append(_word_starts(data), len(data))
             places = [(p["lo"], p["hi"]) for p in wanted.as_py()]
             for at in range(0, len(places), 200):
-                rows = [
-                    (doc_id.as_py(), lo, hi, words[max(lo, 0) : hi].tobytes(), np.diff(starts[max(lo, 0) : hi + 1], prepend=np.int32(0)).tobytes())
-                    for lo, hi in places[at : at + 200]
-                ]
+                rows = []
+                for lo, hi in places[at : at + 200]:
+                    begin, end = (int(starts[min(max(word, 0), len(starts) - 1)]) for word in (lo, hi))
+                    rows.append((doc_id.as_py(), lo, hi, begin, _packed(data[begin:end])))
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
 
@@ -135,19 +165,26 @@ _FOUND = "doc_id long, lo int, hi int, start int, end int, doc0 long, lo0 int, h
 def _passage_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     types = [pa.int64(), *[pa.int32()] * 4, pa.int64(), *[pa.int32()] * 4]
     names = [field.split()[0] for field in _FOUND.split(", ")]
+
+    def words_and_starts(part: bytes, begin: int) -> tuple[np.ndarray, np.ndarray]:
+        data = _unpacked(part)
+        return word_hashes(data.split()), begin + np.append(_word_starts(data), len(data))
+
     for batch in batches:
-        rows = []
-        columns = [batch[name] for name in ("doc_id", "doc0", "at", "at0", "lo", "lo0", "words", "words0", "starts", "starts0")]
+        columns = [batch[name] for name in ("doc_id", "doc0", "places", "lo", "lo0", "part", "begin", "part0", "begin0")]
         for row in zip(*columns):
-            doc, doc0, at, at0, lo, lo0, *parts = (value.as_py() for value in row)
-            lo, lo0 = max(lo, 0), max(lo0, 0)
-            words, words0 = (np.frombuffer(part, np.uint32) for part in parts[:2])
-            starts, starts0 = (np.cumsum(np.frombuffer(part, np.int32)) for part in parts[2:])
-            for s, e, s0, e0 in common_passages(words, words0, at - lo, at0 - lo0):
-                if doc != doc0 or lo0 + e0 <= lo + s:
-                    rows.append((doc, lo + s, lo + e, starts[s], starts[e], doc0, lo0 + s0, lo0 + e0, starts0[s0], starts0[e0]))
-        if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
+            doc, doc0, places, lo, lo0, part, begin, part0, begin0 = (value.as_py() for value in row)
+            lo, lo0, rows = max(lo, 0), max(lo0, 0), set()
+            (words, starts), (words0, starts0) = words_and_starts(part, begin), words_and_starts(part0, begin0)
+            for place in places:
+                at, at0, back, on = place["at"] - lo, place["at0"] - lo0, place["reach"], place["length"] + place["reach"]
+                i, j = max(at - back, 0), max(at0 - back, 0)
+                for s, e, s0, e0 in common_passages(words[i : at + on], words0[j : at0 + on], at - i, at0 - j):
+                    s, e, s0, e0 = s + i, e + i, s0 + j, e0 + j
+                    if doc != doc0 or lo0 + e0 <= lo + s:
+                        rows.add((doc, lo + s, lo + e, starts[s], starts[e], doc0, lo0 + s0, lo0 + e0, starts0[s0], starts0[e0]))
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
 
 
 def _joined(places: DataFrame) -> DataFrame:
@@ -162,15 +199,22 @@ def _joined(places: DataFrame) -> DataFrame:
     ).drop("_run")
 
 
-def _candidates(docs: DataFrame) -> DataFrame:
-    """(doc_id, doc0, at, at0, lo, hi, lo0, hi0): seeds shared with an earlier place, and the parts of both texts to compare."""
-    rows = stored(docs.mapInArrow(_seed_rows, "doc_id long, at int, seed long"), "seeds")
-    owners = rows.groupBy("seed").agg(F.min("doc_id").alias("doc0"), F.max("doc_id").alias("last"))
-    shared = stored(rows.join(stored(owners.filter("doc0 < last").drop("last"), "shared-seeds"), "seed"), "seed-places")
-    first = stored(shared.filter("doc_id = doc0").groupBy("seed").agg(F.min("at").alias("at0")), "first-places")
-    pairs = shared.join(first, "seed").filter("doc_id != doc0 OR at != at0").select(
+def _seed_places(seeds: DataFrame) -> DataFrame:
+    """(seed, doc_id, at, doc0, n): all places of the seeds that several documents have, the first document and the number of places."""
+    owners = seeds.groupBy("seed").agg(F.min("doc_id").alias("doc0"), F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("n"))
+    return stored(seeds.join(stored(owners.filter("doc0 < last").drop("last"), "shared-seeds"), "seed"), "seed-places")
+
+
+def _with_first(places: DataFrame) -> DataFrame:
+    """(doc_id, at, doc0, shift): every place with the first one of its seed, which lies `shift` words before it."""
+    first = stored(places.filter("doc_id = doc0").groupBy("seed").agg(F.min("at").alias("at0")), "first-places")
+    return places.join(first, "seed").filter("doc_id != doc0 OR at != at0").select(
         "doc_id", "at", "doc0", (F.col("at") - F.col("at0")).alias("shift")
     )
+
+
+def _to_compare(pairs: DataFrame) -> DataFrame:
+    """(doc_id, lo, hi, doc0, lo0, hi0, places): the parts of two texts to compare, and where in them seeds meet."""
     # Seeds in a row that a match is sure to pass are followed once.
     in_order = Window.partitionBy("doc_id", "doc0", "shift").orderBy("at")
     begins = F.coalesce((F.col("at") - F.lag("at").over(in_order) > SEED_WORDS + MOST_CHANGED).cast("int"), F.lit(1))
@@ -179,11 +223,60 @@ def _candidates(docs: DataFrame) -> DataFrame:
     # Changes leave less than LEAST_RUN words without a seed between them, and similar passages have
     # one change in 45 words at most. So little more than the seeds' own stretch can lie beyond them.
     reach = (2 * LEAST_RUN + 0.8 * (F.col("to") - F.col("at"))).cast("int")
-    lo, hi = F.col("at") - reach, F.col("to") + reach
-    return stored(runs.select(
-        "doc_id", "doc0", "at", (F.col("at") - F.col("shift")).alias("at0"), lo.alias("lo"), hi.alias("hi"),
-        (lo - F.col("shift")).alias("lo0"), (hi - F.col("shift")).alias("hi0"),
-    ), "candidates")
+    lo, hi, at0 = F.col("at") - reach, F.col("to") + reach, F.col("at") - F.col("shift")
+    # Two texts meet once, however many places they share; only places far apart in long texts meet on their own.
+    near = [F.floor(F.col("at") / FAR_WORDS).alias("_near"), F.floor(at0 / FAR_WORDS).alias("_near0")]
+    return stored(runs.groupBy("doc_id", "doc0", *near).agg(
+        F.min(lo).alias("lo"), F.max(hi).alias("hi"), F.min(lo - F.col("shift")).alias("lo0"), F.max(hi - F.col("shift")).alias("hi0"),
+        F.collect_list(F.struct("at", at0.alias("at0"), (F.col("to") - F.col("at")).alias("length"), reach.alias("reach"))).alias("places"),
+    ).drop("_near", "_near0"), "candidates")
+
+
+def _compared(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The similar passages around the places where seeds meet."""
+    pairs = _to_compare(pairs)
+    places = pairs.select("doc_id", "lo", "hi").unionByName(
+        pairs.select(F.col("doc0").alias("doc_id"), F.col("lo0").alias("lo"), F.col("hi0").alias("hi"))
+    ).distinct()
+    wanted = stored(places.groupBy("doc_id").agg(F.collect_list(F.struct("lo", "hi")).alias("wanted")), "wanted-parts")
+    parts = stored(
+        texts.join(wanted, "doc_id").dropDuplicates(["doc_id"]).mapInArrow(
+            _part_rows, "doc_id long, lo int, hi int, begin int, part binary"
+        ), "parts",
+    )
+    earlier = parts.select(*(F.col(name).alias(f"{name}0") for name in ("lo", "hi", "begin", "part")), F.col("doc_id").alias("doc0"))
+    # Many texts may repeat one first text. The last join spreads them, so that they are compared in many tasks.
+    both = pairs.join(earlier, ["doc0", "lo0", "hi0"]).join(parts, ["doc_id", "lo", "hi"])
+    return stored(both.mapInArrow(_passage_rows, _FOUND), "passages")
+
+
+def _outside(places: DataFrame, found: DataFrame, words: int) -> DataFrame:
+    """The places (doc_id, at, ...) whose next `words` words are not all inside one copy found so far."""
+    copies = found.select(F.col("doc_id").alias("_doc_id"), "lo", "hi").distinct()
+    return places.join(copies, F.expr(f"doc_id = _doc_id AND at >= lo AND at + {words} <= hi"), "left_anti")
+
+
+def _matches(docs: DataFrame) -> DataFrame:
+    """All similar passages found, each with an earlier one.
+
+    Every seed is compared with its first place. That place may share less than
+    a passage, while later ones share more with each other. Where seeds are left
+    outside all copies, the runs of LEAST_RUN words around them are therefore
+    compared with their own first places. Similar passages always have such a run
+    in common.
+    """
+    texts = docs.mapInArrow(_packed_texts, "doc_id long, packed binary")
+    places = _seed_places(stored(docs.mapInArrow(_seed_rows, "doc_id long, at int, seed long"), "seeds"))
+    found = _compared(texts, _with_first(places))
+    # With two places only, nothing else is left to compare.
+    left = _outside(places.filter("n > 2 AND doc_id != doc0").select("seed", "doc_id", "at"), found, SEED_WORDS)
+    left = stored(left.select("seed").distinct(), "seeds-left")
+    if left.isEmpty():
+        return found
+    around = places.join(left, "seed", "left_semi").groupBy("doc_id").agg(F.collect_set("at").alias("places"))
+    windows = texts.join(stored(around, "places-left"), "doc_id").dropDuplicates(["doc_id"])
+    windows = stored(windows.mapInArrow(_window_rows, "doc_id long, at int, seed long"), "windows")
+    return found.unionByName(_compared(texts, _outside(_with_first(_seed_places(windows)), found, LEAST_RUN)))
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -203,19 +296,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     docs = docs.filter("doc_id IS NOT NULL AND text IS NOT NULL")
-    pairs = _candidates(docs)
-    places = pairs.select("doc_id", "lo", "hi").unionByName(
-        pairs.select(F.col("doc0").alias("doc_id"), F.col("lo0").alias("lo"), F.col("hi0").alias("hi"))
-    ).distinct()
-    wanted = stored(places.groupBy("doc_id").agg(F.collect_list(F.struct("lo", "hi")).alias("wanted")), "wanted-parts")
-    parts = stored(
-        docs.join(wanted, "doc_id").dropDuplicates(["doc_id"]).mapInArrow(
-            _part_rows, "doc_id long, lo int, hi int, words binary, starts binary"
-        ), "parts",
-    )
-    earlier = parts.select(*(F.col(name).alias(f"{name}0") for name in ("lo", "hi", "words", "starts")), F.col("doc_id").alias("doc0"))
-    both = pairs.join(parts, ["doc_id", "lo", "hi"]).join(earlier, ["doc0", "lo0", "hi0"])
-    found = stored(both.mapInArrow(_passage_rows, _FOUND), "passages")
+    found = _matches(docs)
     first = F.struct(F.col("doc0").alias("doc_id"), F.col("start0").alias("start"))
     copies = stored(_joined(found.select("doc_id", "lo", "hi", "start", "end", first.alias("first")).distinct()), "copies")
     kept = found.select(

@@ -231,6 +231,19 @@ def test_repeated_passages_reach_their_true_ends(spark):
     assert cleaned == {i: "".join(want[i]) if i % 2 else text for i, text in texts.items()}
 
 
+def test_passages_are_found_though_an_earlier_text_holds_a_shorter_piece(spark):
+    shared = prose(8000, 60).split()[:20]
+    texts = {
+        doc_id: " ".join([*prose(8100 + doc_id, 40).split(), f"b{doc_id}", *part, f"a{doc_id}", *prose(8200 + doc_id, 40).split()])
+        for doc_id, part in enumerate([shared[:19], shared, shared])
+    }
+    seeds = [set(passages.seeds(text)[1].tolist()) for text in texts.values()]
+    assert seeds[1] & seeds[2] and seeds[1] & seeds[2] <= seeds[0]  # the first text has all that the others share
+    found = passages.repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    got = {(row["doc_id"], texts[row["doc_id"]].encode()[row["start"] : row["end"]].decode().strip(), row["removed"]) for row in found}
+    assert got == {(1, " ".join(shared), False), (2, " ".join(shared), True)}
+
+
 def test_neighbours_reach_the_recall_and_ignore_unusable_vectors(spark):
     draw = np.random.default_rng(7)
     centres = draw.normal(size=(30, 32))
