@@ -26,6 +26,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,10 +34,13 @@ from linkrank.functions.rankmath import DEFAULT_ALPHA, check_alpha
 from linkrank.operators.edits import winning_edits
 from linkrank.operators.graph import vertices
 from linkrank.plans.graphs import dump_graph
+from linkrank.plans.keys import title_keys
 from linkrank.plans.pagerank import RankEngine, RankGraph
 from linkrank.sources.storage import materialize, refuse_existing
 
 DEFAULT_TOLERANCE = 1e-8
+#: So many states in a row are mixed; more save hardly any rounds.
+MIXED_STATES = 3
 
 LINKS_SCHEMA = "src string, dst string"
 SCORES_SCHEMA = "title string, is_page boolean, score double, rest double"
@@ -79,37 +83,63 @@ def _store_scores(scores: DataFrame, alpha: float, path: str) -> SettledRanking:
     return read_settled(spark, path)
 
 
+def _best_mix(products: dict[str, float], known: int) -> list[float]:
+    """How much of each of the `known` last states, newest first, gives the smallest rests; the parts add up to 1."""
+    of = np.array([[products[f"p{min(i, j)}{max(i, j)}"] for j in range(known)] for i in range(known)])
+    # Steps from the newest state towards the older ones, by least squares.
+    steps = of[0, 0] - of[0, 1:, None] - of[0, None, 1:] + of[1:, 1:]
+    parts = np.linalg.lstsq(steps, of[0, 0] - of[0, 1:], rcond=None)[0]
+    return [1.0 - float(parts.sum()), *map(float, parts)]
+
+
 def pass_on_rests(links: DataFrame, state: DataFrame, alpha: float, tolerance: float) -> DataFrame:
     """(title, score, rest) once no rest is above tolerance * alpha.
 
     `state` has the same columns and may leave out titles whose rest is 0. Each
     round joins the rests that are still too large with the links, which stay
     partitioned by source, and stores the result.
+
+    Rests follow from scores by a linear rule, so a mix of states whose parts add
+    up to 1 has the same mix of rests. Each round starts from the mix of the last
+    three states that has the smallest rests, which takes far fewer rounds than
+    the last state alone. Should the rests ever grow that way, the remaining
+    rounds start from the last state, where they can only shrink.
     """
     limit = tolerance * alpha
     largest = state.agg(F.max(F.abs("rest"))).first()[0] or 0.0
     if largest <= limit:
         return state
-    engine = RankEngine(RankGraph(state, links, n=1, pages_ready=True))
-    going, round_ = F.abs("rest") > limit, 0
+    titles = links.select(F.col("src").alias("title")).distinct().unionByName(links.select(F.col("dst").alias("title")).distinct())
+    keys = title_keys(titles.unionByName(state.select("title")))
+    state = materialize(keys.keyed(state.select("title", F.col("score").alias("score0"), F.col("rest").alias("rest0")), "title"))
+    engine = RankEngine(RankGraph(state, keys.keyed(links.select("src", "dst"), "src", "dst"), n=1, pages_ready=True))
+    mix, total, mixing, round_ = [1.0], None, True, 0
     while largest > limit:
         round_ += 1
-        kept = state.select(
+        score, rest = (sum(F.lit(part) * F.col(f"{c}{i}") for i, part in enumerate(mix)) for c in ("score", "rest"))
+        known = min(len(mix) + 1, MIXED_STATES)
+        older = [f"{c}{i}" for i in range(known - 1) for c in ("score", "rest")]
+        mixed = state.select("title", score.alias("score"), rest.alias("rest"), *older)
+        going = F.abs("rest") > limit
+        sent = engine.contributions(mixed.filter(going).select("title", F.col("rest").alias("rank")))
+        received = sent.groupBy(F.col("dst").alias("title")).agg(F.sum("share").alias("received"))
+        new = mixed.join(received, "title", "full").select(
             "title",
-            (F.col("score") + F.when(going, F.col("rest")).otherwise(0.0)).alias("score"),
-            F.when(going, 0.0).otherwise(F.col("rest")).alias("rest"),
-        )
-        sent = engine.contributions(state.filter(going).select("title", F.col("rest").alias("rank"))).select(
-            F.col("dst").alias("title"), F.lit(0.0).alias("score"), ((1.0 - alpha) * F.col("share")).alias("rest")
+            F.coalesce(F.col("score") + F.when(going, F.col("rest")).otherwise(0.0), F.lit(0.0)).alias("score0"),
+            (F.coalesce(F.when(going, 0.0).otherwise(F.col("rest")), F.lit(0.0))
+             + (1.0 - alpha) * F.coalesce("received", F.lit(0.0))).alias("rest0"),
+            *[F.coalesce(f"{c}{i}", F.lit(0.0)).alias(f"{c}{i + 1}") for i in range(known - 1) for c in ("score", "rest")],
         )
         seen = Observation(f"rests_{round_}_{id(engine)}")
-        state = materialize(
-            kept.unionByName(sent).groupBy("title").agg(F.sum("score").alias("score"), F.sum("rest").alias("rest"))
-            .observe(seen, F.max(F.abs("rest")).alias("largest"))
-        )
-        largest = seen.get["largest"] or 0.0
+        products = [F.sum(F.col(f"rest{i}") * F.col(f"rest{j}")).alias(f"p{i}{j}") for i in range(known) for j in range(i, known)]
+        state = materialize(new.observe(seen, F.max(F.abs("rest0")).alias("largest"), F.sum(F.abs("rest0")).alias("total"), *products))
+        figures = seen.get
+        largest = figures["largest"] or 0.0
+        mixing = mixing and (total is None or figures["total"] <= total)
+        total = figures["total"]
+        mix = _best_mix(figures, known) if mixing else [1.0]
     engine.release()
-    return state
+    return materialize(keys.named(state.select("title", F.col("score0").alias("score"), F.col("rest0").alias("rest"))))
 
 
 def _alpha_above_zero(alpha: float) -> float:
