@@ -22,8 +22,8 @@ from linkrank.functions.rankmath import (
 from linkrank.operators.order import ranking
 from linkrank.plans.graphs import dump_graph, read_graph_store, refreshed_graph, stored_graph
 from linkrank.plans.pagerank import (
-    RankEngine,
     RankGraph,
+    keyed_engine,
     materialize,
     pagerank_fixed,
     run_until_settled,
@@ -91,19 +91,19 @@ def dump_to_ranking_converged(
     write_round(unranked, state, 0)
 
     stored = read_graph_store(spark, round_path(state, 0))
-    engine = RankEngine(stored_graph(stored))
+    engine, keys = keyed_engine(stored_graph(stored))
     if engine.n == 0:
         engine.release()
         empty = "position bigint, title string, rank double, rounds int, converged boolean"
         spark.createDataFrame([], "value string").write.text(output_path)
         return spark.createDataFrame([], empty)
-    keep = RoundWriter(spark, state, stored)
+    keep = RoundWriter(spark, state, stored, keys)
     run = run_until_settled(
         engine, alpha, tolerance_pct, max_rounds, engine.initial(["rank"]), keep=keep
     )
     engine.release()
     keep.release()
-    ordered = ranking(run.ranks)
+    ordered = ranking(keep.ranks(run.rounds))
     ranking_export_tsv(ordered, output_path, sep)
     return ordered.select(
         "position",
@@ -136,9 +136,9 @@ def rank_snapshots(
     )
     write_round(unranked, base, 0)
     stored = read_graph_store(spark, round_path(base, 0))
-    engine = RankEngine(stored_graph(stored))
+    engine, keys = keyed_engine(stored_graph(stored))
     if engine.n > 0 and rounds > 0:
-        keep = RoundWriter(spark, base, stored)
+        keep = RoundWriter(spark, base, stored, keys)
         engine.run(rounds, [alpha], ["rank"], keep=keep)
         keep.release()
     engine.release()
@@ -169,8 +169,8 @@ def ranks_by_rule(
     if n == 0:
         schema = ", ".join(["title string"] + [f"{c} double" for c in columns])
         return dump.sparkSession.createDataFrame([], schema)
-    engine = RankEngine(RankGraph(pages, tagged, n, pages_ready=True))
-    ranks = engine.run(rounds, [alpha] * len(rules), columns)
+    engine, keys = keyed_engine(RankGraph(pages, tagged, n, pages_ready=True))
+    ranks = materialize(keys.named(engine.run(rounds, [alpha] * len(rules), columns)))
     engine.release()
     return ranks
 

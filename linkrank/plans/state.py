@@ -24,7 +24,7 @@ from linkrank.functions.rankmath import (
 )
 from linkrank.operators.order import ranking
 from linkrank.plans.graphs import stored_graph
-from linkrank.plans.pagerank import RankEngine, RankGraph, materialize, pagerank_fixed, run_until_settled
+from linkrank.plans.pagerank import RankGraph, keyed_engine, materialize, pagerank_fixed, run_until_settled
 from linkrank.sources.export import ranking_export_tsv
 from linkrank.plans.snapshots import RoundWriter
 from linkrank.sources.state import complete_rounds, has_round_folders, read_round, read_state
@@ -110,12 +110,15 @@ def rank_resume(
     if run.last_round < 0 or run.n == 0:
         return spark.createDataFrame([], schema)
     graph, start, outlinks = _resume_graph(run)
-    engine = RankEngine(graph)
-    keep = RoundWriter(spark, output_path, outlinks)
-    ranks = engine.run(rounds, [alpha], ["rank"], start=start, keep=keep, first_round=run.last_round + 1)
-    engine.release()
-    keep.release()
     last = run.last_round + rounds
+    ranks = start
+    if rounds:
+        engine, keys = keyed_engine(graph)
+        keep = RoundWriter(spark, output_path, outlinks, keys)
+        engine.run(rounds, [alpha], ["rank"], start=keys.keyed(start, "title"), keep=keep, first_round=run.last_round + 1)
+        ranks = keep.ranks(last)
+        engine.release()
+        keep.release()
     return ranks.select("title", "rank", F.lit(last).cast("int").alias("iteration"))
 
 
@@ -143,12 +146,12 @@ def rank_resume_converged(
     if run.last_round >= max_rounds:
         ranks, last, settled = start, run.last_round, False
     else:
-        engine = RankEngine(graph)
-        keep = RoundWriter(spark, output_path, outlinks)
+        engine, keys = keyed_engine(graph)
+        keep = RoundWriter(spark, output_path, outlinks, keys)
         result = run_until_settled(
-            engine, alpha, tolerance_pct, max_rounds, start, first_round=run.last_round + 1, keep=keep
+            engine, alpha, tolerance_pct, max_rounds, keys.keyed(start, "title"), first_round=run.last_round + 1, keep=keep
         )
-        ranks, last, settled = result.ranks, result.rounds, result.converged
+        ranks, last, settled = keep.ranks(result.rounds), result.rounds, result.converged
         engine.release()
         keep.release()
     return ranks.select(
