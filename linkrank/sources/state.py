@@ -51,7 +51,7 @@ def write_round(state: DataFrame, base: str, iteration: int) -> str:
         F.col("title").cast("string"),
         F.col("outlinks").cast("array<string>"),
         F.col("rank").cast("double"),
-    ).write.mode("errorifexists").parquet(target)
+    ).write.mode("errorifexists").option("compression", "zstd").parquet(target)
     return target
 
 

@@ -170,3 +170,11 @@ def test_state_quarantine_reasons(spark):
         ("e", 1, "bad_rank"),
         ("f", 1, "bad_rank"),
     ]
+
+
+def test_stored_rounds_are_packed_tightly(spark, scratch):
+    from linkrank.sources.state import write_round
+
+    rows = spark.createDataFrame([("A", ["B"], 0.5)], "title string, outlinks array<string>, rank double")
+    folder = write_round(rows, scratch, 1)
+    assert [name for name in os.listdir(folder) if name.endswith(".zstd.parquet")]
